@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -19,31 +20,53 @@ def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
-def _norm(v, places: int):
+def _plain(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, bool) or v is None:
+        return v
+    if isinstance(v, int):
+        return v
+    if isinstance(v, float) and v == 0:
+        return 0.0
+    return v
+
+
+def _key(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if math.isinf(v):
-            return "inf" if v > 0 else "-inf"
-        r = round(v, places)
-        return 0.0 if r == 0 else r
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None) - (v.utcoffset() or v.utcoffset())
-    return v
+        return "inf" if v == math.inf else "-inf" if v == -math.inf else f"{round(v, 3):.3f}"
+    if isinstance(v, tuple):
+        return tuple(_key(x) for x in v)
+    return repr(v)
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == b or math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
 
 
-def normalise(rows, places: int = 6) -> list:
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=repr)
+def normalise(rows) -> list:
+    out = [tuple(_plain(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: repr(tuple(_key(v) for v in r)))
 
 
-def assert_same(spark_df, sql: str, tables_dir: str, places: int = 6) -> None:
+def assert_same(spark_df, sql: str, tables_dir: str, tol: float = 1e-7) -> None:
     cols, expected = duck_rows(sql, tables_dir)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = normalise([tuple(r) for r in spark_df.collect()], places)
-    want = normalise(expected, places)
+    got = normalise([tuple(r) for r in spark_df.collect()])
+    want = normalise(expected)
     assert len(got) == len(want), (len(got), len(want))
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
     assert not diffs, diffs[:5]
