@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarewatch.functions.columns import join_on
+from rarewatch.session import ship_package
 from rarewatch.operators.ordered import ROWS_PER_BUCKET, running_totals
 
 
@@ -71,6 +72,7 @@ def _level_two(keys: Sequence[str]):
 def isotonic_fit(scored: DataFrame, keys: Sequence[str], score: str = "score", label: str = "label", *,
                  rows_per_bucket: int | None = None) -> DataFrame:
     """Knots per group: keys, score, fitted, rows (rows at that score; duplicates add weight)."""
+    ship_package(scored.sparkSession)
     keys = list(keys)
     steps = (scored.filter(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isNotNull())
              .groupBy(*keys, score)

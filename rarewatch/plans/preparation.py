@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rarewatch.functions.columns import is_finite
 from rarewatch.operators import prepare, validate
 from rarewatch.profiles import CARD, Profile
-from rarewatch.session import new_folder, work_root
+from rarewatch.session import checkpointed, new_folder
 from rarewatch.sources.tables import load
 
 log = logging.getLogger("rarewatch")
@@ -110,12 +110,6 @@ class Prepared:
     out_dir: str | None
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's shared checkpoint folder, cutting its lineage."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def prepare_splits(df: DataFrame, profile: Profile, out_dir: str | None, *, method: str = "stratified",
                    seed: int = 42, test: float = 0.15, val: float = 0.15, baseline_fraction: float | None = 0.2,
                    scaled: tuple | None = None) -> Prepared:

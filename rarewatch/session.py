@@ -56,3 +56,30 @@ def new_folder(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "rarewatch-out", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_shipped: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would), once per context."""
+    sc = spark.sparkContext
+    if id(sc) in _shipped:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    stage = tempfile.mkdtemp(prefix="rarewatch-pyfiles-")
+    archive = shutil.make_archive(os.path.join(stage, "rarewatch"), "zip", os.path.dirname(pkg_dir), "rarewatch")
+    sc.addPyFile(archive)
+    _shipped.add(id(sc))
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the session's shared checkpoint folder, cutting its lineage.
+
+    Later plans start from the written data, which also survives the loss of
+    the executors that computed it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
