@@ -210,16 +210,19 @@ def ranked_values(
             break
         sub = [brackets[i] for i in open_ids]
         counts = _bracket_counts(df, group, value, sub)
-        retry = []
+        retry, absent = [], []
         for i, (below, inside) in zip(open_ids, counts):
             b = brackets[i]
             b["below"], b["inside"] = below, inside
-            if b["r"] < below:
+            if b["lo"] is None and b["hi"] is None and not 0 <= b["r"] < inside:
+                absent.append(i)
+            elif b["r"] < below:
                 b["lo"] = None
                 retry.append(i)
             elif b["r"] >= below + inside:
                 b["hi"] = None
                 retry.append(i)
+        open_ids = [i for i in open_ids if i not in absent]
         if retry:
             continue
         small = [i for i in open_ids if brackets[i]["inside"] <= MAX_COLLECT]

@@ -47,14 +47,15 @@ def json_number(c: Column) -> Column:
             .otherwise(text_to_double(c)))
 
 
-def parse_records(requests: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def parse_records(requests: DataFrame, fields: Sequence[str] = FIELDS, *, dedup: bool = True) -> DataFrame:
     """One row per record: context, record_index, status ("ok", "malformed", "empty"), fields as double.
 
-    Rows equal in (request_id, received_at) are one delivery and parse once.
+    Rows equal in (request_id, received_at) are one delivery and parse once
+    (streams drop re-deliveries before parsing and pass ``dedup=False``).
     Hidden helpers ``batch_size`` and ``is_batch`` support validation and audit ids.
     Records are exploded as raw text first and converted in one projection.
     """
-    d = requests.dropDuplicates(["request_id", "received_at"])
+    d = requests.dropDuplicates(["request_id", "received_at"]) if dedup else requests
     p = d.withColumn("__p", F.from_json("payload", payload_schema(fields),
                                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}))
     malformed = F.col("__p").isNull() | F.col("__p._corrupt_record").isNotNull()
