@@ -348,3 +348,18 @@ QUERIES = {
     "isotonic_fit": ISOTONIC_FIT_SQL,
     "isotonic_apply": ISOTONIC_APPLY_SQL,
 }
+
+UPSERT_RUN_METRICS_SQL = """
+WITH l AS (SELECT run_id, split, metric, arg_max(value, logged_at) AS value, max(logged_at) AS logged_at
+           FROM run_metrics GROUP BY ALL)
+SELECT l.run_id, l.split, l.metric, l.value, l.logged_at, r.model_name, r.version
+FROM l LEFT JOIN model_runs r USING (run_id)
+"""
+
+PREDICTION_STORE_ROUNDTRIP_SQL = "SELECT run_id, dataset, split, row_id, label, score FROM scored_rows"
+
+# Reference SQL of the jobs in ``registry``.
+REGISTRY_QUERIES = {
+    "upsert_run_metrics": UPSERT_RUN_METRICS_SQL,
+    "prediction_store_roundtrip": PREDICTION_STORE_ROUNDTRIP_SQL,
+}
