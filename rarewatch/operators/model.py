@@ -129,6 +129,9 @@ class ScoringPipeline:
 
     def score(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """keep..., fraud_probability, threshold_used, is_fraud, model_version."""
+        missing = missing_columns(df, self.features)
+        if missing:
+            raise MissingColumns(missing)
         p = self.probability(df.select(*keep, *self.features))
         return p.select(*keep, "fraud_probability", F.lit(self.threshold).alias("threshold_used"),
                         (F.col("fraud_probability") >= F.lit(self.threshold)).alias("is_fraud"),

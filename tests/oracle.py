@@ -38,7 +38,7 @@ def _key(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return "inf" if v == math.inf else "-inf" if v == -math.inf else f"{round(v, 3):.3f}"
+        return "inf" if v == math.inf else "-inf" if v == -math.inf else f"{round(v, 9):.9f}"
     if isinstance(v, tuple):
         return tuple(_key(x) for x in v)
     return repr(v)
