@@ -147,3 +147,36 @@ def expected_log_odds(trees: list[dict]) -> float:
         for value, path in leaf_paths(tree):
             total += tree["weight"] * value * math.prod(r for _, _, _, r in path)
     return 2.0 * total
+
+
+TOP_SCHEMA = T.StructType([T.StructField("row_key", T.LongType()), T.StructField("feature", T.StringType()),
+                           T.StructField("value", T.DoubleType()), T.StructField("rank", T.IntegerType())])
+
+
+def top_contributions(df: DataFrame, key: str, features: Sequence[str], trees: list[dict], k: int = 5) -> DataFrame:
+    """Per row, the ``k`` features with the largest absolute contribution (ties by name), ranked from 1.
+
+    Computed in the same Arrow pass as the contributions, so no row is regrouped.
+    """
+    ship_package(df.sparkSession)
+    feats = list(features)
+    order = np.argsort(np.array(feats, dtype=object), kind="mergesort")
+    names = np.array(feats, dtype=object)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            phi = 2.0 * shapley_batch(pdf[feats].to_numpy(dtype=np.float64), trees, len(feats))[0]
+            keys, fs, vs, rs = [], [], [], []
+            for i, rk in enumerate(pdf[key].to_numpy(dtype=np.int64)):
+                row = phi[i, order]
+                pick = np.lexsort((np.arange(len(feats)), -np.abs(row)))[:k]
+                for r, j in enumerate(pick, start=1):
+                    keys.append(rk)
+                    fs.append(names[order[j]])
+                    vs.append(row[j])
+                    rs.append(r)
+            yield pd.DataFrame({"row_key": keys, "feature": fs, "value": vs, "rank": rs})
+
+    return df.select(key, *feats).mapInPandas(run, TOP_SCHEMA).withColumnRenamed("row_key", key)

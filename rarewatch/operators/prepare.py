@@ -111,15 +111,22 @@ def positional_split(df: DataFrame, order: Sequence[str], *, test: float = 0.15,
 
 
 def per_class_sample(df: DataFrame, label: str, key: str, fraction: float, *, seed: int = 42, salt: int = 1,
-                     out: str = "in_sample") -> DataFrame:
-    """Flags exactly round-half-even(fraction * c) rows of each class c, chosen by a seeded hash."""
-    counts = {int(r[0]): int(r[1]) for r in df.groupBy(F.col(label).cast("int")).count().collect()}
+                     out: str = "in_sample", where: Column | None = None) -> DataFrame:
+    """Flags exactly round-half-even(fraction * c) rows of each class c, chosen by a seeded hash.
+
+    With ``where`` only rows matching it are sampled (and counted); the others get false.
+    """
+    pool = df if where is None else df.filter(where)
+    counts = {int(r[0]): int(r[1]) for r in pool.groupBy(F.col(label).cast("int")).count().collect()}
     quota = {c: round(fraction * k) for c, k in counts.items()}
-    h = df.withColumn(HASH, seeded_hash(key, seed, salt))
+    h = pool.withColumn(HASH, seeded_hash(key, seed, salt))
     wanted = {c: [quota[c]] for c in counts if quota[c] < counts[c]}
     cuts = kth_keys(h.withColumn("__cls", F.col(label).cast("int")), "__cls", [HASH, key], wanted) if wanted else {}
     plan = {c: [(quota[c], "in"), (None, "out")] for c in counts}
-    return h.withColumn(out, _cut_expr(label, [HASH, key], cuts, plan) == F.lit("in")).drop(HASH)
+    flag = _cut_expr(label, [HASH, key], cuts, plan) == F.lit("in")
+    if where is not None:
+        flag = where & F.coalesce(flag, F.lit(False))
+    return df.withColumn(HASH, seeded_hash(key, seed, salt)).withColumn(out, flag).drop(HASH)
 
 
 def fixed_sample(df: DataFrame, key: str, n: int = 500, *, seed: int = 42) -> DataFrame:

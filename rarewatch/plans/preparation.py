@@ -140,11 +140,8 @@ def prepare_splits(df: DataFrame, profile: Profile, out_dir: str | None, *, meth
     params = prepare.fit_robust_scaler(split.filter(F.col("split") == "train"), scale_cols)
     scaled_df = prepare.apply_robust_scaler(split, params)
     if baseline_fraction is not None:
-        train = scaled_df.filter(F.col("split") == "train")
-        flagged = prepare.per_class_sample(train.select(profile.key, profile.label), profile.label, profile.key,
-                                           baseline_fraction, seed=seed).select(profile.key, "in_sample")
-        scaled_df = scaled_df.join(flagged, profile.key, "left").withColumn(
-            "in_baseline", F.coalesce(F.col("in_sample"), F.lit(False))).drop("in_sample")
+        scaled_df = prepare.per_class_sample(scaled_df, profile.label, profile.key, baseline_fraction, seed=seed,
+                                             out="in_baseline", where=F.col("split") == "train")
     else:
         scaled_df = scaled_df.withColumn("in_baseline", F.lit(False))
     table = checkpointed(scaled_df)

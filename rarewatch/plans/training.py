@@ -246,19 +246,17 @@ def shap_summary(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
 
     folder, pipeline = card_model(spark, tables)
     trees = explain.collect_trees(spark, f"{folder}/pipeline/trees")
-    contrib = checkpointed(explain.shapley_values(_scaled_valid(spark, tables, pipeline), CARD.key, CARD.features,
-                                                  trees))
+    # Scoring keeps the scaled features beside the probability, so explanation needs no join.
+    scored = checkpointed(pipeline.probability(_valid_card(spark, tables).select(CARD.key, *CARD.features)))
+    contrib = explain.shapley_values(scored, CARD.key, CARD.features, trees)
     glob = contrib.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("value"))
     wg = Window.orderBy(F.col("value").desc(), F.col("feature"))
     # One row per feature, so this ordering window is small.
     glob = glob.select(F.lit("global").alias("kind"), F.lit(None).cast("bigint").alias(CARD.key), "feature", "value",
                        F.row_number().over(wg).cast("int").alias("rank"))
-    flagged = pipeline.score(_valid_card(spark, tables), keep=[CARD.key]).filter("is_fraud").select(CARD.key)
-    rows = contrib.join(flagged, CARD.key)
-    wr = Window.partitionBy(CARD.key).orderBy(F.abs("contribution").desc(), F.col("feature"))
-    # Each window partition is one row's 30 contributions.
-    rows = rows.withColumn("rank", F.row_number().over(wr).cast("int")).filter(F.col("rank") <= k)
-    rows = rows.select(F.lit("row").alias("kind"), CARD.key, "feature", F.col("contribution").alias("value"), "rank")
+    flagged = scored.filter(F.col("fraud_probability") >= F.lit(pipeline.threshold))
+    rows = explain.top_contributions(flagged, CARD.key, CARD.features, trees, k)
+    rows = rows.select(F.lit("row").alias("kind"), CARD.key, "feature", "value", "rank")
     return glob.unionByName(rows)
 
 

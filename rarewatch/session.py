@@ -9,10 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rarewatch") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rarewatch",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE, no UI)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

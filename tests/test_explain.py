@@ -74,3 +74,21 @@ def test_contributions_match_brute_force_and_add_up(spark, small_model):
         have = [got[r["id"]][f] for f in ("a", "b", "c", "d")]
         assert have == pytest.approx(list(want), abs=1e-9)
         assert base + sum(have) == pytest.approx(2.0 * margins[r["id"]], abs=1e-6)
+
+
+def test_top_contributions_equal_ranked_values(spark, small_model):
+    df, _, path = small_model
+    ens = explain.collect_trees(spark, path)
+    sample = df.filter(F.col("id") < 30)
+    feats = ["a", "b", "c", "d"]
+    long = explain.shapley_values(sample, "id", feats, ens).collect()
+    by = {}
+    for r in long:
+        by.setdefault(r["id"], []).append((r["feature"], r["contribution"]))
+    want = set()
+    for i, vals in by.items():
+        ranked = sorted(vals, key=lambda fv: (-abs(fv[1]), fv[0]))[:2]
+        want |= {(i, f, round(v, 12), n) for n, (f, v) in enumerate(ranked, start=1)}
+    got = {(r["id"], r["feature"], round(r["value"], 12), r["rank"])
+           for r in explain.top_contributions(sample, "id", feats, ens, k=2).collect()}
+    assert got == want
