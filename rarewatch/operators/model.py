@@ -53,7 +53,11 @@ def with_weights(df: DataFrame, label: str, pos_weight: float) -> DataFrame:
 
 
 def fit_trees(df: DataFrame, features: Sequence[str], label: str, settings: TreeSettings) -> GBTClassificationModel:
-    """Fit class-weighted gradient-boosted trees; lineage is checkpointed every 10 trees."""
+    """Fit class-weighted gradient-boosted trees; lineage is checkpointed every 10 trees.
+
+    Node ids are not cached: at depth 4 walking a tree per row is cheaper than the
+    extra cached node-id data each round writes and checkpoints.
+    """
     work_root(df.sparkSession)
     data = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(
         with_weights(df.select(*features, label), label, settings.pos_weight)).select(
@@ -66,7 +70,7 @@ def fit_trees(df: DataFrame, features: Sequence[str], label: str, settings: Tree
     gbt = GBTClassifier(featuresCol=VECTOR, labelCol=label, weightCol=WEIGHT, maxIter=settings.n_trees,
                         maxDepth=settings.depth, stepSize=settings.learning_rate,
                         subsamplingRate=settings.subsample, featureSubsetStrategy=str(settings.colsample),
-                        seed=settings.seed, maxBins=settings.max_bins, cacheNodeIds=True, checkpointInterval=10)
+                        seed=settings.seed, maxBins=settings.max_bins, cacheNodeIds=False, checkpointInterval=10)
     return gbt.fit(data)
 
 
