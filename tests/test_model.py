@@ -70,3 +70,15 @@ def test_prepare_stage_sizes(spark, fitted):
     assert t.filter(F.col("split") != "train").filter("in_baseline").count() == 0
     med = {p.column: p.median for p in prep.scaler}
     assert set(med) == {"Time", "Amount"}
+
+
+def test_isotonic_calibrated_training_keeps_recall_floor(spark, fitted):
+    from rarewatch.plans.training import fit_pipeline
+
+    _, prep, _ = fitted
+    pipe, row = fit_pipeline(prep.table, CARD, prep.scaler, SMALL, calibrate="isotonic")
+    r = row.collect()[0]
+    ys = [f for _, f in pipe.knots]
+    assert ys == sorted(ys) and all(0.0 <= y <= 1.0 for y in ys)
+    if r["support_fraud"]:
+        assert r["recall_fraud"] >= 0.85
