@@ -140,7 +140,7 @@ FROM cnt, cap
 AUTO_CLASS_WEIGHT_SQL = f"""
 WITH l AS (
   SELECT 'card' AS dataset, Class AS label FROM card_txn
-  UNION ALL SELECT 'credit', ({_CLASS_TEXT}) FROM credit_default
+  UNION ALL SELECT 'credit', CASE trim(default_flag) WHEN '1' THEN 1 WHEN '0' THEN 0 END FROM credit_default
   UNION ALL SELECT 'chain', CASE WHEN c.class = '1' THEN 1 ELSE 0 END
     FROM chain_txn_features f JOIN (SELECT DISTINCT txId, class FROM chain_txn_classes) c USING (txId)
     WHERE c.class <> 'unknown'),

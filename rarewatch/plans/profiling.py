@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarewatch.functions.columns import ratio
 from rarewatch.operators import describe
-from rarewatch.plans.ingest import chain_features, label_from_text, labelled_chain
+from rarewatch.plans.ingest import chain_features, labelled_chain
 from rarewatch.profiles import CARD
 from rarewatch.sources.tables import load
 
@@ -45,8 +45,9 @@ def class_weights(labels: DataFrame) -> DataFrame:
 def auto_class_weight(spark: SparkSession, tables: str) -> DataFrame:
     """Positive-class weight per labelled source: negatives over positives, rounded to two decimals."""
     card = load(spark, tables, "card_txn").select(F.lit("card").alias("dataset"), F.col("Class").alias("label"))
+    flag = F.trim(F.col("default_flag"))
     credit = load(spark, tables, "credit_default").select(
-        F.lit("credit").alias("dataset"), label_from_text("default_flag").alias("label"))
+        F.lit("credit").alias("dataset"), F.when(flag == "1", 1).when(flag == "0", 0).alias("label"))
     chain = labelled_chain(load(spark, tables, "chain_txn_features"), load(spark, tables, "chain_txn_classes")).select(
         F.lit("chain").alias("dataset"), F.col("Class").alias("label"))
     labels = card.unionByName(credit).unionByName(chain).filter(F.col("label").isin(0, 1))

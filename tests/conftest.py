@@ -20,5 +20,5 @@ def tables(request, data_root) -> str:
     """A folder of input tables: a regular scale and the copy with nulls, repeats and odd keys."""
     path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
+        pytest.skip(f"no {request.param} tables under {data_root}")
     return path
