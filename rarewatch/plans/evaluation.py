@@ -283,3 +283,18 @@ def calibrated_metrics(spark: SparkSession, tables: str, min_recall: float = 0.8
     test = cal.filter(F.col("split") == "test")
     m = metrics.metric_suite(test, floor.select("run_id", "threshold"), ["run_id"], threshold_keys=["run_id"])
     return m.select("run_id", "threshold", "roc_auc", "avg_precision", "f1_fraud", "precision_fraud", "recall_fraud")
+
+
+def calibration_curve(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
+    """Reliability table per run and split: rows, mean score and observed positive rate per equal score bin.
+
+    Bin i holds scores in [i/bins, (i+1)/bins); scores of 1 or more fall in the last bin. Well calibrated
+    scores have a mean score close to the observed rate in every bin.
+    """
+    scored = _scored(spark, tables)
+    s = F.col("score")
+    b = F.least(F.greatest(F.floor(s * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    agg = scored.filter(~F.isnan("score")).groupBy(*GROUP, b.alias("bin")).agg(
+        F.count("*").alias("rows"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("positive_rate"))
+    return agg.select(*GROUP, "bin", F.col("rows").cast("bigint").alias("rows"), "mean_score", "positive_rate")

@@ -326,7 +326,14 @@ SELECT run_id, row_id, score,
 FROM vv
 """
 
+CALIBRATION_CURVE_SQL = """
+SELECT run_id, split, least(greatest(floor(score * 10), 0), 9)::INT AS bin, count(*) AS rows,
+       avg(score) AS mean_score, avg(label::DOUBLE) AS positive_rate
+FROM scored_rows WHERE NOT isnan(score) GROUP BY ALL
+"""
+
 QUERIES = {
+    "calibration_curve": CALIBRATION_CURVE_SQL,
     "pr_curve": PR_CURVE_SQL,
     "roc_curve": ROC_CURVE_SQL,
     "roc_auc": ROC_AUC_SQL,
