@@ -4,8 +4,10 @@ Fitting runs pool-adjacent-violators (PAVA) in two levels. Rows are first counte
 per (group, distinct score); the distinct scores are cut into score buckets and
 PAVA runs per (group, bucket) in parallel. Pooling the solved blocks of adjacent
 pieces gives the same solution as pooling the raw points, so a second PAVA per
-group only sees blocks. Applying the map interpolates linearly between the
-knots around each score, holds the end values and clips to [0, 1].
+group only sees blocks. With 0/1 labels every block after the first holds a
+positive row, so a group has at most (positives + 1) blocks. Applying the map
+interpolates linearly between the knots around each score, holds the end values
+and clips to [0, 1].
 """
 
 from __future__ import annotations
