@@ -343,7 +343,7 @@ SWEEP_WEIGHTS = (1, 5, 12, 24, 50, 100, 300, 577)
 SEEDS = (1, 7, 21, 42, 123)
 
 
-def weight_sweep(spark: SparkSession, tables: str, weights=SWEEP_WEIGHTS, parallel: int = 4) -> DataFrame:
+def weight_sweep(spark: SparkSession, tables: str, weights=SWEEP_WEIGHTS, parallel: int = 8) -> DataFrame:
     """Refit the card model for each positive-class weight and report test average precision."""
     folder = new_folder(spark, "weight-sweep")
     prep = prepare_splits(load(spark, tables, "card_txn"), CARD, f"{folder}/prepared")
@@ -366,7 +366,7 @@ def weight_sweep(spark: SparkSession, tables: str, weights=SWEEP_WEIGHTS, parall
                                  "weight double, avg_precision double, n_test bigint")
 
 
-def seed_variance(spark: SparkSession, tables: str, seeds=SEEDS, parallel: int = 4) -> DataFrame:
+def seed_variance(spark: SparkSession, tables: str, seeds=SEEDS, parallel: int = 5) -> DataFrame:
     """Repeat split, scaling, fit and threshold choice per seed; test precision and recall for each."""
     card = load(spark, tables, "card_txn")
     root = new_folder(spark, "seed-variance")
