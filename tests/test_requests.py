@@ -150,3 +150,18 @@ def test_rate_limit_stream_equals_batch_across_restarts(spark, tables):
     got = stream_rl.read_decisions(spark, out)
     batch = ratelimit.rate_limit(ratelimit.request_events(log), limit=2)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_quarantine_summary_matches_reference(spark, tables):
+    from rarewatch.plans import traffic
+
+    log = load(spark, tables, "score_requests")
+    counts, requests = {}, {}
+    for r in expected_records(log.toPandas()):
+        errors = expected_errors(r)
+        day = r[1].tz_convert("UTC").date() if getattr(r[1], "tzinfo", None) else r[1].date()
+        for e in errors:
+            counts[(day, e)] = counts.get((day, e), 0) + 1
+            requests.setdefault((day, e), set()).add(r[0])
+    got = {(x["day"], x["error"]): (x["records"], x["requests"]) for x in traffic.quarantine_summary(spark, tables).collect()}
+    assert got == {k: (counts[k], len(requests[k])) for k in counts}
