@@ -11,6 +11,7 @@ from rarewatch.functions.columns import text_to_double
 from rarewatch.operators import validate
 from rarewatch.profiles import CARD, CHAIN, CREDIT, Profile
 from rarewatch.session import new_folder
+from rarewatch.sources import csv
 from rarewatch.sources.tables import load
 
 log = logging.getLogger("rarewatch")
@@ -59,17 +60,16 @@ def ingest_report(df: DataFrame, profile: Profile) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a canonical table; CSV gets a header row."""
-    w = df.write.mode("overwrite")
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        csv.write_csv(df, path)
     else:
-        w.parquet(path)
+        df.write.mode("overwrite").parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, profile: Profile, fmt: str = "parquet") -> DataFrame:
+    """Read a canonical table back; CSV text is coerced to the profile's types."""
     if fmt == "csv":
-        r = spark.read.option("header", True)
-        return (r.schema(schema) if schema is not None else r).csv(path)
+        return csv.coerce_text(csv.read_text_csv(spark, path), profile.features, [profile.label], [profile.key])
     return spark.read.parquet(path)
 
 
@@ -78,7 +78,7 @@ def run_ingest(df: DataFrame, profile: Profile, out_dir: str, *, fmt: str = "par
     """Write the canonical table to ``out_dir``, log the ingest report and fail after writing below the row floor."""
     table = canonical(df, profile, label)
     write_table(table, out_dir, fmt)
-    written = read_table(df.sparkSession, out_dir, fmt, table.schema if fmt == "csv" else None)
+    written = read_table(df.sparkSession, out_dir, profile, fmt)
     report = ingest_report(written, profile).collect()[0]
     log.info("ingest %s: rows=%d columns=%d positive_rate=%.6f", profile.name, report["n_rows"], report["n_columns"],
              report["positive_rate"])
