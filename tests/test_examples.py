@@ -103,3 +103,27 @@ def test_threshold_grid_marks_first_best(spark):
     assert len(best) == 1
     assert best[0]["f1"] == max(r["f1"] for r in g)
     assert not math.isnan(best[0]["threshold"])
+
+
+@pytest.mark.parametrize("rows_per_bucket", [3, 17])
+def test_isotonic_buckets_pool_like_one_pass(spark, rows_per_bucket):
+    import random
+
+    rnd = random.Random(4)
+    # Made-up scores with ties and a noisy rising positive rate, in two runs.
+    rows = [(run, round(rnd.random(), 2), int(rnd.random() < s)) for run in ("a", "b") for s in
+            [rnd.random() for _ in range(400)]]
+    df = spark.createDataFrame([(r, "val", s, y) for r, s, y in rows], "run_id string, split string, score double, label int")
+    one = {(r["run_id"], r["score"]): r["fitted"] for r in calibration.isotonic_fit(df, ["run_id"]).collect()}
+    many = {(r["run_id"], r["score"]): r["fitted"]
+            for r in calibration.isotonic_fit(df, ["run_id"], rows_per_bucket=rows_per_bucket).collect()}
+    assert one.keys() == many.keys()
+    assert all(abs(one[k] - many[k]) < 1e-12 for k in one)
+    for run in ("a", "b"):
+        pts = sorted((s, y) for r, s, y in rows if r == run)
+        xs = sorted({s for s, _ in pts})
+        w = [sum(1 for s, _ in pts if s == x) for x in xs]
+        wy = [sum(y for s, y in pts if s == x) for x in xs]
+        for i, x in enumerate(xs):
+            best = max(min(sum(wy[j:k + 1]) / sum(w[j:k + 1]) for k in range(i, len(xs))) for j in range(i + 1))
+            assert many[(run, x)] == pytest.approx(best, abs=1e-12)
