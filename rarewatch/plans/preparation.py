@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarewatch.functions.columns import is_finite
 from rarewatch.operators import prepare, validate
 from rarewatch.profiles import CARD, Profile
 from rarewatch.session import checkpointed, new_folder
@@ -169,10 +168,3 @@ def prepare_temporal_splits(spark: SparkSession, tables: str, *, out_dir: str |
     out = out_dir or new_folder(spark, "card-temporal")
     p = prepare_splits(load(spark, tables, "card_txn"), CARD, out, method="temporal", baseline_fraction=None)
     return p.table.select(CARD.key, "split", "Time", "Amount")
-
-
-def finite_features(profile: Profile):
-    cond = F.lit(True)
-    for c in profile.features:
-        cond = cond & F.col(f"`{c}`").isNotNull() & is_finite(F.col(f"`{c}`"))
-    return cond

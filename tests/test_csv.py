@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from rarewatch.plans.ingest import canonical, chain_features
 from rarewatch.profiles import CARD

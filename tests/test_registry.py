@@ -1,8 +1,6 @@
 """The prediction store round trip and the current-metrics merge, including re-runs and increments."""
 
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from rarewatch.plans import evaluation_sql, registry
