@@ -134,7 +134,7 @@ def prepare_splits(df: DataFrame, profile: Profile, out_dir: str | None, *, meth
         split = prepare.positional_split(deduped, [profile.features[0], profile.key], test=test, val=val)
     else:
         raise ValueError(f"unknown split method {method!r}")
-    split = checkpointed(split)
+    # The split is a comparison with literal cut keys over the materialised rows, so it is not stored again.
     scale_cols = tuple(scaled if scaled is not None else profile.scaled)
     params = prepare.fit_robust_scaler(split.filter(F.col("split") == "train"), scale_cols)
     scaled_df = prepare.apply_robust_scaler(split, params)
@@ -143,14 +143,18 @@ def prepare_splits(df: DataFrame, profile: Profile, out_dir: str | None, *, meth
                                              out="in_baseline", where=F.col("split") == "train")
     else:
         scaled_df = scaled_df.withColumn("in_baseline", F.lit(False))
-    table = checkpointed(scaled_df)
+    if out_dir:
+        # The written splits are the materialised table; later steps read them back.
+        scaled_df.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/splits")
+        table = df.sparkSession.read.parquet(f"{out_dir}/splits").select(*scaled_df.columns)
+    else:
+        table = checkpointed(scaled_df)
     counts = table.groupBy("split").agg(F.count("*").alias("rows"),
                                         F.count_if(F.col(profile.label) == 1).alias("positives")).collect()
     for r in sorted(counts, key=lambda r: r["split"]):
         log.info("split %s %s: rows=%d positives=%d rate=%.6f", profile.name, r["split"], r["rows"], r["positives"],
                  r["positives"] / r["rows"] if r["rows"] else 0.0)
     if out_dir:
-        table.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/splits")
         table.filter("in_baseline").drop("split", "in_baseline").write.mode("overwrite").parquet(f"{out_dir}/baseline")
         prepare.scaler_frame(df.sparkSession, params).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scaler")
     return Prepared(table, params, report, out_dir)

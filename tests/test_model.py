@@ -82,3 +82,15 @@ def test_isotonic_calibrated_training_keeps_recall_floor(spark, fitted):
     assert ys == sorted(ys) and all(0.0 <= y <= 1.0 for y in ys)
     if r["support_fraud"]:
         assert r["recall_fraud"] >= 0.85
+
+
+def test_prepare_stage_written_splits(spark, data_root):
+    out = new_folder(spark, "prepared-test")
+    prep = prepare_splits(load(spark, f"{data_root}/sf0.01", "card_txn"), CARD, out)
+    n = prep.table.count()
+    train, val, test = prepare.split_sizes(n)
+    got = {r["split"]: r["count"] for r in spark.read.parquet(f"{out}/splits").groupBy("split").count().collect()}
+    assert got == {"train": train, "val": val, "test": test}
+    assert spark.read.parquet(f"{out}/baseline").count() == prep.table.filter("in_baseline").count() > 0
+    assert {r["column"] for r in spark.read.parquet(f"{out}/scaler").collect()} == {"Time", "Amount"}
+    assert prep.table.columns == ["txn_id", *CARD.features, "Class", "split", "in_baseline"]
