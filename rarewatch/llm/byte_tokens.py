@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 
 import numpy as np
@@ -72,3 +73,9 @@ class TextEncoder:
             parts = [self.firsts[words[0]], *map(self.words.__getitem__, words[1:])]
             out.append(np.frombuffer(self.whole([text])[0] if None in parts else b"".join(parts), dtype="<u4"))
         return out
+
+
+@functools.cache
+def text_encoder(path: str) -> TextEncoder:
+    """The worker's encoder for a tokenizer file; its words serve all tasks that the worker runs."""
+    return TextEncoder(path)

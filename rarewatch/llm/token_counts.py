@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Callable, Iterable, Iterator
 
@@ -117,6 +118,12 @@ def count_tokens(text: str, spans: Callable[[str], Spans], chunk: int = CHUNK, o
     return total + len(ids) - skip
 
 
+@functools.cache
+def worker_tokens(path: str) -> WordTokens | PieceTokens:
+    """The worker's tokenizer; the words it remembers serve all tasks that the worker runs."""
+    return PieceTokens(path) if path.endswith(".model") else WordTokens(path)
+
+
 def token_counts(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     """Bytes and tokens of every whole text, and whether it has more tokens than ``limit``.
 
@@ -124,10 +131,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     chunk's length are encoded in overlapping chunks. Null and empty texts have no tokens; each
     input row gives one row.
     """
-    kind = PieceTokens if tokenizer.endswith(".model") else WordTokens
-
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = kind(tokenizer)
+        tokens = worker_tokens(tokenizer)
         for doc_ids, texts in text_batches(batches):
             found = np.array(tokens.counts([t if len(t) <= CHUNK else "" for t in texts]), dtype=np.int64)
             for k, text in enumerate(texts):

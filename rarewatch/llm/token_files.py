@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarewatch.llm.byte_tokens import TextEncoder
+from rarewatch.llm.byte_tokens import text_encoder
 from rarewatch.llm.common import arrow_rows, id_and_text, stored, text_batches
 from rarewatch.sources.tables import load
 
@@ -68,7 +68,7 @@ def write_token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFram
     first; rows that repeat a ``doc_id`` are all kept; an empty table gives no blocks.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer), TaskContext.get().partitionId()
         end = np.array([end_id], dtype="<u4")
         ids: list[np.ndarray] = []
         names: list = []
