@@ -70,7 +70,6 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, line_chars: int
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("lines"))
 
 
-@F.pandas_udf("string")
 def _without_lines(texts: pd.Series, drops: pd.Series) -> pd.Series:
     """Texts without the lines at the given positions among those that aren't blank."""
     def kept(text: str, drop: Iterable[int]) -> str:
@@ -96,7 +95,7 @@ def dedup_lines(docs: DataFrame, run_lines: int = RUN_LINES, line_chars: int = L
     drops = repeated_lines(id_and_text(docs), run_lines, line_chars)
     drops = drops.select(F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_lines"))
     joined = docs.join(drops, F.col("doc_id").cast("long") == F.col("_doc_id"), "left")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(_without_lines("text", "_lines"))
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.pandas_udf(_without_lines, "string")("text", "_lines"))
     kept = {c: text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns}
     return joined.select(*kept.values(), F.coalesce(F.size("_lines"), F.lit(0)).alias("removed_lines"))
 

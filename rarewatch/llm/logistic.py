@@ -22,7 +22,7 @@ def fit(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, rounds: in
 
     With one class only, or no rows, the features get no weight.
     """
-    x = np.column_stack([features.reshape(len(labels), -1), np.ones(len(labels))])
+    x = np.column_stack([features, np.ones(len(labels))])
     weights = np.zeros(x.shape[1])
     positives = labels.sum()
     if positives in (0, len(labels)):

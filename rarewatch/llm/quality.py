@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.llm.common import arrow_rows, stored
-from rarewatch.llm.logistic import fit, labelled_sample, probability
+from rarewatch.llm.logistic import fit, labelled_sample
 from rarewatch.session import ship_package
 from rarewatch.sources.tables import load
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -163,7 +162,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     docs = id_and_text(docs)
     sample = stored(docs.join(F.broadcast(labelled_sample(labels, "toxic")), "doc_id")
-                    .select("doc_id", "text", "label").repartition(), "toxicity-sample")
+                    .select("doc_id", "text", "label"), "toxicity-sample")
     stems = learn_stems(sample)
 
     def scan(batches: Iterable[pa.RecordBatch], weights: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,7 @@ def test_equals_plain_scan(documents, odd_texts):
 
 
 def test_repeated_and_null_ids(documents):
-    copy = "one line that is long enough to count\nand another one that is also long"
+    copy = "one line that has enough characters to count\nand another line that has enough characters too"
     docs = documents([copy, copy, copy, "x"], [1, 1, 2, None])
     rows = sorted(((r.doc_id or 0, r.removed_lines) for r in dedup_lines(docs).collect()))
     assert rows == [(0, 0), (1, 0), (1, 0), (2, 2)]
