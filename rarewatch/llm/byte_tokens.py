@@ -47,7 +47,7 @@ class TextEncoder:
         if len(self.words) + len(self.firsts) > MAX_WORDS:
             self.words.clear()
             self.firsts.clear()
-        firsts = list({t[0] for t in texts} - self.firsts.keys())
+        firsts = list({t[0] for t in texts if t[0] not in self.firsts})
         self.firsts.update(zip(firsts, self.whole(firsts), strict=True))
         new = list({w for t in texts for w in t[1:] if w not in self.words})
         odd = [w for w in new if not w or w[0].isspace()]

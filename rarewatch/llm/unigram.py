@@ -91,8 +91,9 @@ class UnigramModel:
 
     def __init__(self, pieces: list[bytes], scores: list[float], byte_ids: list[int]):
         self.pieces, self.scores, self.byte_ids = pieces, scores, byte_ids
-        self.byte_of = {i: b for b, i in enumerate(byte_ids)}
-        normal = {p: i for i, p in enumerate(pieces) if p and i not in self.byte_of}
+        byte_of = {i: b for b, i in enumerate(byte_ids)}
+        normal = {p: i for i, p in enumerate(pieces) if p and i not in byte_of}
+        self.spelled = [bytes([byte_of[i]]) if i in byte_of else p.replace(MARKER, b" ") for i, p in enumerate(pieces)]
         if any(MARKER in p.lstrip(MARKER) for p in normal):
             raise ValueError("a piece reaches over a space")
         self.trie = DoubleArrayTrie(normal)
@@ -135,15 +136,14 @@ class UnigramModel:
         known = self.units
         if len(known) > MAX_UNITS:
             known.clear()
-        for unit in set(units) - known.keys():
+        for unit in {u for u in units if u not in known}:
             raw = unit.encode().replace(MARKER, LITERAL + MARKER[1:]).replace(b" ", MARKER)
             known[unit] = np.array(self.segment(raw), dtype="<u4").tobytes()
         return np.frombuffer(b"".join(map(known.__getitem__, units)), dtype="<u4")
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ``encode`` was given."""
-        out = [bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].replace(MARKER, b" ") for i in ids]
-        return b"".join(out)[1:].decode()
+        return b"".join(map(self.spelled.__getitem__, ids))[1:].decode()
 
 
 @functools.cache
