@@ -9,7 +9,7 @@ holds most rows. The functions here give the same answers at any scale:
   buckets to a local running sum.
 * ``ranked_values`` finds exact order statistics by bracketing each wanted rank
   with ``percentile_approx``, counting exactly, and collecting only the few
-  values inside the bracket, refining the bracket while it is too wide.
+  distinct values inside the bracket, refining the bracket while it has too many.
 * ``kth_keys`` finds the full sort key of the row at a given rank, so a split by
   position becomes a pair of filters with no shuffle.
 """
@@ -120,8 +120,8 @@ def running_totals(
     return out.drop(*[d for d in drop if d in out.columns])
 
 
-def _bracket_counts(df: DataFrame, group: str, value: str, brackets: list[dict]) -> list[tuple[int, int]]:
-    """Exact (below, inside) counts for each bracket {g, lo, hi} in one pass."""
+def _bracket_counts(df: DataFrame, group: str, value: str, brackets: list[dict]) -> list[tuple[int, ...]]:
+    """Rows below, inside, at the low end and at the high end of each bracket {g, lo, hi}, and about how many distinct values it has."""
     spark = df.sparkSession
     rows = [(i, b["g"], b["lo"], b["hi"]) for i, b in enumerate(brackets)]
     bt = spark.createDataFrame(rows, f"tid int, __g {df.schema[group].dataType.simpleString()}, lo double, hi double")
@@ -132,9 +132,11 @@ def _bracket_counts(df: DataFrame, group: str, value: str, brackets: list[dict])
     below = lo.isNotNull() & (F.col("__v") < lo)
     inside = (lo.isNull() | (F.col("__v") >= lo)) & (hi.isNull() | (F.col("__v") <= hi))
     res = joined.groupBy(F.col("b.tid").alias("tid")).agg(F.count_if(below).alias("below"),
-                                                           F.count_if(inside).alias("inside")).collect()
-    got = {r["tid"]: (r["below"], r["inside"]) for r in res}
-    return [got.get(i, (0, 0)) for i in range(len(brackets))]
+                                                           F.count_if(inside).alias("inside"),
+                                                           F.count_if(F.col("__v") == lo), F.count_if(F.col("__v") == hi),
+                                                           F.approx_count_distinct(F.when(inside, F.col("__v")))).collect()
+    got = {r["tid"]: tuple(r)[1:] for r in res}
+    return [got.get(i, (0, 0, 0, 0, 0)) for i in range(len(brackets))]
 
 
 def _inside_values(df: DataFrame, group: str, value: str, brackets: list[dict]) -> dict[int, list[tuple[float, int]]]:
@@ -205,13 +207,11 @@ def ranked_values(
             brackets.append({"g": g, "r": r, "lo": lo, "hi": hi, "below": 0, "inside": 0})
     result: dict[tuple[object, int], float] = {}
     open_ids = list(range(len(brackets)))
-    for _ in range(12):
-        if not open_ids:
-            break
+    while open_ids:
         sub = [brackets[i] for i in open_ids]
         counts = _bracket_counts(df, group, value, sub)
-        retry, absent = [], []
-        for i, (below, inside) in zip(open_ids, counts):
+        retry, absent, distinct = [], [], {}
+        for i, (below, inside, at_lo, at_hi, distinct[i]) in zip(open_ids, counts):
             b = brackets[i]
             b["below"], b["inside"] = below, inside
             if b["lo"] is None and b["hi"] is None and not 0 <= b["r"] < inside:
@@ -222,11 +222,18 @@ def ranked_values(
             elif b["r"] >= below + inside:
                 b["hi"] = None
                 retry.append(i)
-        open_ids = [i for i in open_ids if i not in absent]
-        if retry:
-            continue
-        small = [i for i in open_ids if brackets[i]["inside"] <= MAX_COLLECT]
-        large = [i for i in open_ids if brackets[i]["inside"] > MAX_COLLECT]
+            elif b["r"] < below + at_lo:
+                result[(b["g"], b["r"])] = b["lo"]
+            elif b["r"] >= below + inside - at_hi:
+                result[(b["g"], b["r"])] = b["hi"]
+            else:  # the value lies strictly between the ends, so each round leaves at least these out
+                b["below"], b["inside"] = below + at_lo, inside - at_lo - at_hi
+                b["lo"] = b["lo"] if b["lo"] is None else math.nextafter(b["lo"], _INF)
+                b["hi"] = b["hi"] if b["hi"] is None else math.nextafter(b["hi"], -_INF)
+        open_ids = [i for i in open_ids if i not in absent and (brackets[i]["g"], brackets[i]["r"]) not in result]
+        ready = [i for i in open_ids if i not in retry]
+        small = [i for i in ready if distinct[i] <= MAX_COLLECT]
+        large = [i for i in ready if distinct[i] > MAX_COLLECT]
         if small:
             vals = _inside_values(df, group, value, [brackets[i] for i in small])
             for j, i in enumerate(small):
@@ -239,9 +246,7 @@ def ranked_values(
                     k -= c
         if large:
             _refine(df, group, value, brackets, large)
-        open_ids = large
-    if open_ids:
-        raise RuntimeError("ranked_values did not converge")
+        open_ids = retry + large
     return result
 
 

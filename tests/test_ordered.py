@@ -94,3 +94,25 @@ def test_positional_split_ties_broken_by_id(spark):
     df = spark.createDataFrame(rows, "id long, t double")
     s = {r["id"]: r["split"] for r in prepare.positional_split(df, ["t", "id"]).collect()}
     assert [s[i] for i in range(100)] == ["train"] * 70 + ["val"] * 15 + ["test"] * 15
+
+
+def test_ranks_with_values_of_more_copies_than_are_collected(spark, monkeypatch):
+    from rarewatch.operators import ordered
+
+    monkeypatch.setattr(ordered, "MAX_COLLECT", 50)
+    # Mostly two values, with many rare ones between them and beyond.
+    values = sorted([0.0] * 900 + [1.0] * 900 + [i / 1000 for i in range(1, 1000)] + [2.0 + i for i in range(300)])
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    ranks = [0, 899, 900, 1400, 1898, 1899, 2798, 2799, len(values) - 1]
+    found = ordered.ranked_values(df, None, "x", {None: ranks})
+    assert {r: v for (_, r), v in found.items()} == {r: values[r] for r in ranks}
+
+
+def test_quantiles_and_cut_of_a_column_with_150000_copies(spark):
+    from pyspark.sql import functions as F
+
+    from rarewatch.operators.ordered import exact_quantiles, kth_keys
+
+    df = spark.range(200_000).select("id", F.when(F.col("id") % 4 == 0, 1.0).otherwise(0.0).alias("x"))
+    assert exact_quantiles(df, None, "x", [0.25, 0.5, 0.9])[None] == {"count": 200_000, 0.25: 0.0, 0.5: 0.0, 0.9: 1.0}
+    assert kth_keys(df, None, ["x", "id"], {None: [149_999]}) == {(None, 149_999): (0.0, 199_999)}
