@@ -50,8 +50,8 @@ def threshold_or_default(c: str | Column, default: float = 0.5) -> Column:
 
 
 def text_to_double(c: str | Column) -> Column:
-    """Trimmed text read as a decimal number, null when it is not one."""
-    t = F.trim(col_(c))
+    """Text without white space around it, read as a decimal number, null when it is not one."""
+    t = F.regexp_replace(col_(c), r"^\s+|\s+$", "")
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 

@@ -129,6 +129,6 @@ def isotonic_apply(rows: DataFrame, knots: DataFrame, keys: Sequence[str], score
     t = join_on(join_on(t, ka, [*keys, "__prev"], "left"), kb, [*keys, "__next"], "left")
     a, b, fa, fb, s = F.col("__prev"), F.col("__next"), F.col("__fa"), F.col("__fb"), F.col("__s")
     interp = F.when(a.isNull(), fb).when(b.isNull(), fa).when(a == b, fa).otherwise(fa + (fb - fa) * (s - a) / (b - a))
-    t = t.select(*keys, "__s", F.least(F.greatest(interp, F.lit(0.0)), F.lit(1.0)).alias(out))
+    t = t.select(*keys, "__s", F.when(interp.isNotNull(), F.least(F.greatest(interp, F.lit(0.0)), F.lit(1.0))).alias(out))
     r = rows.withColumn("__s", F.col(score).cast("double"))
     return join_on(r, t, [*keys, "__s"], "left").drop("__s")

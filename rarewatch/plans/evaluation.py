@@ -221,7 +221,7 @@ def champion_challenger(spark: SparkSession, tables: str) -> DataFrame:
     champ = m.filter(F.col("stage") == "Production").select(
         "dataset", F.col("run_id").alias("champion_run_id"), F.col("version").alias("c_version"),
         *[F.col(c).alias(f"c_{c}") for c in ("f1_fraud", "roc_auc", "precision_fraud", "recall_fraud")])
-    chall = m.filter(F.col("stage") != "Production")
+    chall = m.filter(~F.col("stage").eqNullSafe("Production"))
     j = join_on(chall, champ, ["dataset"]).filter(F.col("version") > F.col("c_version"))
     d = {f"delta_{n}": F.round(F.col(c) - F.col(f"c_{c}"), 6) for n, c in
          (("f1", "f1_fraud"), ("auc", "roc_auc"), ("precision", "precision_fraud"), ("recall", "recall_fraud"))}

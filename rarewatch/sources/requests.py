@@ -56,9 +56,11 @@ def parse_records(requests: DataFrame, fields: Sequence[str] = FIELDS, *, dedup:
     Records are exploded as raw text first and converted in one projection.
     """
     d = requests.dropDuplicates(["request_id", "received_at"]) if dedup else requests
-    p = d.withColumn("__p", F.from_json("payload", payload_schema(fields),
-                                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}))
-    malformed = F.col("__p").isNull() | F.col("__p._corrupt_record").isNotNull()
+    # As the only element of an array, text after the record is an error instead of being passed over.
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(payload_schema(fields)),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    p = d.withColumn("__l", listed).withColumn("__p", F.when(F.size("__l") == 1, F.col("__l")[0])).drop("__l")
+    malformed = F.col("__p").isNull() | ~F.col("payload").rlike(r"\}\s*$")
     txs = F.col("__p.transactions")
     is_batch = ~malformed & txs.isNotNull()
     raw_type = T.StructType([T.StructField(f, T.StringType()) for f in fields])

@@ -23,8 +23,7 @@ def write_partitioned(df: DataFrame, path: str, by: str) -> None:
 
 def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str], schema) -> DataFrame:
     """Read the whole store back with the original column order and types."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in columns])
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def _latest_version(spark: SparkSession, path: str) -> int | None:

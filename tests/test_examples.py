@@ -63,7 +63,7 @@ def test_decision_metrics_from_counts(spark):
 
 
 def test_perfect_scores_give_every_rate_one(spark):
-    rows = [(0.1, 0), (0.2, 0), (0.9, 1), (0.8, 1), (0.3, 0), (0.6, 1)]
+    rows = [(0.55, 1), (0.05, 0), (0.45, 0), (0.95, 1), (0.75, 1), (0.15, 0), (0.35, 0)]
     df = scored(spark, rows)
     th = spark.createDataFrame([("r", 0.5)], "run_id string, threshold double")
     m = metrics.metric_suite(df, th, ["run_id"], threshold_keys=["run_id"]).collect()[0]
