@@ -26,7 +26,7 @@ from rarewatch.plans.evaluation import GateFailed
 from rarewatch.plans.ingest import label_from_text, labelled_chain
 from rarewatch.plans.preparation import prepare_splits
 from rarewatch.profiles import CARD, CHAIN, CREDIT, Profile
-from rarewatch.session import checkpointed, new_folder, work_root
+from rarewatch.session import checkpointed, model_root, new_folder
 from rarewatch.sources.tables import load
 
 log = logging.getLogger("rarewatch")
@@ -35,13 +35,13 @@ RUN = "__run"
 
 
 def _identity(spark: SparkSession, tables: str, names) -> list:
+    """Number of files of each table, and a sum over their paths, sizes and times that changes with any of them."""
     out = []
     for n in names:
-        for f in load(spark, tables, n).inputFiles():
-            local = f[len("file:"):] if f.startswith("file:") else f
-            st = os.stat(local) if os.path.exists(local) else None
-            out.append([f, st.st_size if st else None, st.st_mtime_ns if st else None])
-    return sorted(out)
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{tables.rstrip('/')}/{n}.parquet")
+        digest = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+        out.append([n, *map(str, files.agg(F.count("*"), F.sum(digest)).first())])
+    return out
 
 
 def cache_folder(spark: SparkSession, tables: str, kind: str, inputs, **params) -> str:
@@ -49,9 +49,7 @@ def cache_folder(spark: SparkSession, tables: str, kind: str, inputs, **params)
     key = json.dumps({"kind": kind, "inputs": _identity(spark, tables, inputs), "params": params}, sort_keys=True,
                      default=str)
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    root = work_root(spark)
-    root = root[len("file:"):] if root.startswith("file:") else root
-    return os.path.join(root, "rarewatch-models", f"{kind}-{digest}")
+    return f"{model_root(spark)}/{kind}-{digest}"
 
 
 def score_frame(pipeline: model.ScoringPipeline, df: DataFrame, keep) -> DataFrame:

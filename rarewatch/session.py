@@ -54,6 +54,17 @@ def work_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def model_root(spark: SparkSession) -> str:
+    """Where fitted models are kept for later sessions.
+
+    ``spark.rarewatch.models`` names the folder; without it, models go below ``spark.checkpoint.dir``
+    itself, not below the part of it that belongs to one session.
+    """
+    path = (spark.conf.get("spark.rarewatch.models", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or work_root(spark))
+    return f"{path.rstrip('/')}/rarewatch-models"
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared work root for one job's outputs."""
     root = work_root(spark)

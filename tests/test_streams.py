@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from rarewatch.operators import model
+from rarewatch.operators import model, ratelimit
 from rarewatch.plans import monitoring
 from rarewatch.plans.monitoring import _card_baseline
 from rarewatch.plans.preparation import prepare_splits
@@ -15,6 +15,7 @@ from rarewatch.session import new_folder
 from rarewatch.sources import requests as rq
 from rarewatch.sources.tables import load
 from rarewatch.streaming import drift as drift_stream
+from rarewatch.streaming import ratelimit as limit_stream
 from rarewatch.streaming import scoring
 
 
@@ -61,6 +62,35 @@ def test_scoring_stream_restarts_without_loss_or_duplicates(spark, data_root, sm
     assert bad.filter(F.size("errors") == 0).count() == 0
 
 
+def test_late_files_lose_no_request(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    log, src, files = chunked_log(spark, tables, 3)
+    out = new_folder(spark, "late-limits")
+    for a, b in reversed(files):
+        shutil.copy(a, b)
+        limit_stream.run_rate_limit_stream(spark, src, out, pattern="log-*.parquet", limit=2)
+    want = ratelimit.rate_limit(ratelimit.request_events(log), limit=2)
+    assert sorted(map(tuple, limit_stream.read_decisions(spark, out).collect())) == sorted(map(tuple, want.collect()))
+
+    out = new_folder(spark, "late-deliveries")
+    for k, (_, part) in enumerate(reversed(files)):
+        batch = spark.read.parquet(part, files[0][1])  # the first file comes again each time
+        for _ in range(2):  # a batch that runs again gives the same
+            scoring.new_deliveries(batch, k, out)
+    got = spark.read.parquet(out).groupBy("request_id", "received_at").count()
+    assert got.where("count > 1").count() == 0
+    assert got.count() == log.select("request_id", "received_at").distinct().count()
+
+
+def test_log_may_be_a_folder_of_part_files(spark, data_root):
+    tables = new_folder(spark, "folder-tables")
+    log = load(spark, f"{data_root}/sf0.001", "score_requests")
+    log.repartition(3).write.parquet(f"{tables}/score_requests.parquet")
+    out = new_folder(spark, "folder-limits")
+    limit_stream.run_rate_limit_stream(spark, tables, out, pattern="score_requests*.parquet")
+    assert limit_stream.read_decisions(spark, out).count() == log.select("request_id", "received_at").distinct().count()
+
+
 def test_audit_hash_ignores_key_order_and_spacing(spark, small_pipeline):
     # Made-up payloads: the same record twice with other key order and spacing, and one with another value.
     fields = list(CARD.features)
