@@ -94,3 +94,20 @@ def test_prepare_stage_written_splits(spark, data_root):
     assert spark.read.parquet(f"{out}/baseline").count() == prep.table.filter("in_baseline").count() > 0
     assert {r["column"] for r in spark.read.parquet(f"{out}/scaler").collect()} == {"Time", "Amount"}
     assert prep.table.columns == ["txn_id", *CARD.features, "Class", "split", "in_baseline"]
+
+
+def test_fitted_models_serve_later_sessions(spark, data_root, monkeypatch, tmp_path):
+    from rarewatch.plans import training
+
+    tables, few = f"{data_root}/sf0.001", model.TreeSettings(n_trees=2, depth=2)
+    spark.conf.set("spark.rarewatch.models", str(tmp_path))
+    try:
+        folder, first = training.card_model(spark, tables, few)
+    finally:
+        spark.conf.unset("spark.rarewatch.models")
+    assert folder.startswith(str(tmp_path))
+    later = spark.newSession()
+    later.conf.set("spark.rarewatch.models", str(tmp_path))
+    monkeypatch.setattr(training, "train_stage", None)  # fitting again would fail
+    again, second = training.card_model(later, tables, few)
+    assert (again, second.version, second.threshold) == (folder, first.version, first.threshold)
