@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from rarewatch.session import ship_package, work_root
 
 
+#: Documents that are sent to a Python worker at a time; whole texts fill memory sooner than short rows.
+ROWS_PER_BATCH = 1000
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a new folder under the shared work root and read it back.
 
@@ -23,8 +27,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that text operators read; other columns never reach a task."""
+    """The two columns that text operators read; other columns never reach a task.
+
+    From then on the session sends at most ``ROWS_PER_BATCH`` rows to a Python worker at a time.
+    """
     ship_package(docs.sparkSession)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 

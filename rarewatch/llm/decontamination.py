@@ -32,7 +32,7 @@ BLOCK_WINDOWS = 200_000
 #: Words in the shingles that windows are looked up by.
 SHINGLE = 3
 #: Distinct words that one worker remembers before it starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 200_000
 #: Lower-case A-Z and turn every other ASCII character but digits and letters into a space.
 WORD_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
                    for b in range(256))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -28,8 +29,9 @@ LITERAL = b"\xff"
 UNITS = re.compile(" +[^ ]*")
 #: What a character's fallback to bytes costs more than the least probable piece.
 BYTE_COST = 10.0
-#: Distinct units that one worker remembers before it starts afresh.
-MAX_UNITS = 1_000_000
+UNREACHED = float("-inf")
+#: Distinct units that one task remembers before it starts afresh.
+MAX_UNITS = 250_000
 
 
 class DoubleArrayTrie:
@@ -73,17 +75,18 @@ class DoubleArrayTrie:
                 queue.append(child)
         for array, blank in ((self.base, 0), (self.check, -1), (self.value, -1)):
             array.extend([blank] * 256)
+        self.check[0] = -1  # the root is nobody's child
 
     def prefixes(self, text: bytes, first: int) -> Iterator[tuple[int, int]]:
         """``(end, value)`` of every piece that begins at ``first``."""
-        node, base, check, value = 0, self.base, self.check, self.value
+        node = 0
         for at in range(first, len(text)):
-            child = base[node] + text[at]
-            if check[child] != node or not child:
+            child = self.base[node] + text[at]
+            if self.check[child] != node:
                 return
             node = child
-            if value[node] >= 0:
-                yield at + 1, value[node]
+            if self.value[node] >= 0:
+                yield at + 1, self.value[node]
 
 
 class UnigramModel:
@@ -102,19 +105,26 @@ class UnigramModel:
 
     def segment(self, text: bytes) -> list[int]:
         """The ids of the most probable segmentation; of equal ones, that whose last pieces are longest."""
-        best = [0.0] + [-np.inf] * len(text)
-        came: list[tuple[int, int]] = [(0, -1)] * (len(text) + 1)
-        for at in range(len(text)):
-            if best[at] == -np.inf:
+        base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.scores
+        size = len(text)
+        best = [0.0] + [UNREACHED] * size
+        came: list[tuple[int, int]] = [(0, -1)] * (size + 1)
+        for at, so_far in enumerate(best):  # sees what earlier steps have put into the list
+            if so_far == UNREACHED or at == size:
                 continue
-            for end, piece in self.trie.prefixes(text, at):
-                score = best[at] + self.scores[piece]
-                if score > best[end]:
-                    best[end], came[end] = score, (at, piece)
+            node, end = 0, at
+            while end < size:
+                child = base[node] + text[end]
+                if check[child] != node:
+                    break
+                node, end = child, end + 1
+                piece = value[node]
+                if piece >= 0 and so_far + scores[piece] > best[end]:
+                    best[end], came[end] = so_far + scores[piece], (at, piece)
             end = at + 1
-            while end < len(text) and text[end] & 0xC0 == 0x80:
+            while end < size and text[end] & 0xC0 == 0x80:
                 end += 1
-            score = best[at] + self.byte_score * (end - at)
+            score = so_far + self.byte_score * (end - at)
             if score > best[end]:
                 best[end], came[end] = score, (at, -1)
         ids: list[int] = []
@@ -138,7 +148,8 @@ class UnigramModel:
             known.clear()
         for unit in {u for u in units if u not in known}:
             raw = unit.encode().replace(MARKER, LITERAL + MARKER[1:]).replace(b" ", MARKER)
-            known[unit] = np.array(self.segment(raw), dtype="<u4").tobytes()
+            ids = self.segment(raw)
+            known[unit] = struct.pack(f"<{len(ids)}I", *ids)
         return np.frombuffer(b"".join(map(known.__getitem__, units)), dtype="<u4")
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -188,6 +199,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
                 pa.array(doc_ids, pa.int64()), lists, pa.array(lengths), pa.array([int(is_byte[x].sum()) for x in found], pa.int64()),
                 pa.array([zlib.crc32(x.tobytes()) for x in found], pa.int64()),
                 pa.array([pieces.decode(x.tolist()) == t for x, t in zip(found, texts, strict=True)])], schema=schema)
+        pieces.units.clear()  # the worker goes on to other stages, which need the memory
 
     return id_and_text(docs).mapInArrow(
         encode, "doc_id long, ids array<int>, n_pieces long, n_byte_pieces long, ids_crc32 long, restored boolean")
