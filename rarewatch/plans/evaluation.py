@@ -131,7 +131,10 @@ def _holdout_counts(test: DataFrame, th: DataFrame) -> DataFrame:
 
 def threshold_then_holdout(spark: SparkSession, tables: str, min_recall: float = 0.85) -> DataFrame:
     """Choose each run's recall-floor threshold on validation and count its decisions on test."""
-    scored = _scored(spark, tables)
+    return _holdout_at_floor(_scored(spark, tables), min_recall)
+
+
+def _holdout_at_floor(scored: DataFrame, min_recall: float) -> DataFrame:
     test = scored.filter(F.col("split") == "test")
     floor = thresholds.recall_floor(scored.filter(F.col("split") == "val"), ["run_id"], min_recall)
     ids = test.select("run_id").distinct()
@@ -298,3 +301,49 @@ def calibration_curve(spark: SparkSession, tables: str, bins: int = 10) -> DataF
         F.count("*").alias("rows"), F.avg("score").alias("mean_score"),
         F.avg(F.col("label").cast("double")).alias("positive_rate"))
     return agg.select(*GROUP, "bin", F.col("rows").cast("bigint").alias("rows"), "mean_score", "positive_rate")
+
+
+def _calibrated_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """``(run_id, split, label, score)`` with calibrated scores of 9 decimals, for runs with validation rows."""
+    scored = _scored(spark, tables)
+    knots = calibration.isotonic_fit(scored.filter(F.col("split") == "val"), ["run_id"])
+    cal = calibration.isotonic_apply(scored.select("run_id", "split", "label", "score"), knots, ["run_id"])
+    return cal.filter(F.col("calibrated").isNotNull()).select("run_id", "split", "label",
+                                                              F.round("calibrated", 9).alias("score"))
+
+
+def threshold_then_holdout_calibrated(spark: SparkSession, tables: str, min_recall: float = 0.85) -> DataFrame:
+    """The recall-floor question on calibrated scores, for runs with validation and test rows."""
+    return _holdout_at_floor(_calibrated_scores(spark, tables), min_recall)
+
+
+def calibrated_reliability(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, mean calibrated score and observed positive rate per run and tenth of the score range, on test."""
+    tenth = F.least(F.floor(F.col("score") * 10), F.lit(9)).cast("int")
+    return _calibrated_scores(spark, tables).filter(F.col("split") == "test").groupBy("run_id", tenth.alias("tenth")).agg(
+        F.count("*").alias("rows"), F.avg("score").alias("mean_score"),
+        F.avg((F.col("label") == 1).cast("double")).alias("positive_rate"))
+
+
+def champion_challenger_shared_threshold(spark: SparkSession, tables: str) -> DataFrame:
+    """Test metric deltas of each newer challenger against the Production run, both at the challenger's threshold."""
+    test = _scored(spark, tables, "test")
+    reg = load(spark, tables, "model_runs")
+    m = metrics.metric_suite(test, run_thresholds(test, reg), ["run_id"], threshold_keys=["run_id"])
+    champ = reg.filter(F.col("stage") == "Production").groupBy("dataset").agg(
+        F.max_by("run_id", "version").alias("champion_run_id"), F.max("version").alias("c_version"))
+    chall = join_on(m, reg.select("run_id", "dataset", "version"), ["run_id"])
+    pairs = join_on(chall, champ, ["dataset"]).filter(F.col("version") > F.col("c_version"))
+    # The champion's rows are counted per score before each challenger's threshold is applied to them.
+    steps = test.groupBy(F.col("run_id").alias("champion_run_id"), "score").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    steps = join_on(steps, pairs.select("champion_run_id", "run_id", "threshold"), ["champion_run_id"])
+    d = metrics.decision_columns(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))
+    shared = metrics.confusion_counts(steps, ["run_id"]).select(
+        "run_id", *[d[c].alias(f"c_{c}") for c in ("f1_fraud", "precision_fraud", "recall_fraud")])
+    auc = m.select(F.col("run_id").alias("champion_run_id"), F.col("roc_auc").alias("c_roc_auc"))
+    j = join_on(join_on(pairs, shared, ["run_id"]), auc, ["champion_run_id"])
+    delta = {n: F.round(F.col(c) - F.col(f"c_{c}"), 6) for n, c in
+             (("f1", "f1_fraud"), ("auc", "roc_auc"), ("precision", "precision_fraud"), ("recall", "recall_fraud"))}
+    return j.select("dataset", F.col("run_id").alias("challenger_run_id"), "champion_run_id", "threshold",
+                    *[v.alias(f"delta_{n}") for n, v in delta.items()], (delta["f1"] >= 0).alias("passed"))
