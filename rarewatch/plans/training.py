@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.operators import calibration, explain, metrics, model, thresholds
-from rarewatch.operators.validate import valid_rows
+from rarewatch.operators.validate import canonical_projection, valid_rows
 from rarewatch.plans.evaluation import GateFailed
 from rarewatch.plans.ingest import label_from_text, labelled_chain
 from rarewatch.plans.preparation import prepare_splits
@@ -194,13 +194,16 @@ def train_gbt(spark: SparkSession, tables: str, settings: model.TreeSettings | N
 
 
 def _valid_card(spark: SparkSession, tables: str) -> DataFrame:
-    """Card rows whose 30 features are non-null and finite with Time and Amount >= 0."""
+    """Key and features of card rows whose 30 features are non-null and finite with Time and Amount >= 0.
+
+    Raises MissingColumns naming every absent column.
+    """
     cond = F.lit(True)
     for f in CARD.features:
         cond = cond & F.col(f).isNotNull() & ~F.isnan(f) & (F.abs(F.col(f)) != F.lit(float("inf")))
     for f in CARD.non_negative:
         cond = cond & (F.col(f) >= 0)
-    return load(spark, tables, "card_txn").filter(cond)
+    return canonical_projection(load(spark, tables, "card_txn"), [CARD.key, *CARD.features]).filter(cond)
 
 
 def score_card_batch(spark: SparkSession, tables: str, *, out_dir: str | None = None) -> DataFrame:

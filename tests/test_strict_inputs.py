@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rarewatch.functions.columns import text_to_double
 from rarewatch.operators.calibration import isotonic_apply
+from rarewatch.operators.validate import MissingColumns
+from rarewatch.plans import training
 from rarewatch.sources.requests import parse_records
 from rarewatch.sources.store import read_partitioned, write_partitioned
 
@@ -54,3 +56,11 @@ def test_partition_names_keep_leading_zeros(spark, tmp_path):
     write_partitioned(df, str(tmp_path / "store"), "dataset")
     back = read_partitioned(spark, str(tmp_path / "store"), df.columns, df.schema).orderBy(F.col("id"))
     assert [tuple(r) for r in back.collect()] == [(1, "007"), (2, "7"), (3, "card")]
+
+
+def test_scoring_names_every_missing_column(spark, data_root, tmp_path):
+    cards = spark.read.parquet(f"{data_root}/sf0.01/card_txn.parquet")
+    cards.drop("V3", "V14").write.parquet(f"{tmp_path}/card_txn.parquet")
+    with pytest.raises(MissingColumns, match="V3.*V14"):
+        training._valid_card(spark, str(tmp_path))
+    assert training._valid_card(spark, f"{data_root}/sf0.01").count() > 0
