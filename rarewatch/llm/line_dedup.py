@@ -1,12 +1,13 @@
 """Delete repeated runs of lines, found in a suffix array over line ids.
 
 Every line is a symbol and every document a sequence of them. Prefix doubling sorts the suffixes of
-all documents: ranks of runs of one line come first, then of 2, 4, ... lines, each from the pair of
-ranks of its halves. Only suffixes that still share their rank with another go on, which after
-the first step leaves the repeated lines alone. Suffixes of equal rank are an interval of the
-suffix array whose longest common prefix has at least that many lines: a repeated run. Its first
-occurrence stays; the lines of all later ones go. Runs longer than the depth are covered by the
-overlapping intervals inside them, so sorting may stop at the shortest run that counts.
+all documents: ranks of runs of one line come first, then of 2, 3, 4, ... lines, each from the pair
+of ranks of two shorter runs that cover it. Only suffixes that still share their rank with another
+go on, which after the first step leaves the repeated lines alone. Suffixes of equal rank are an
+interval of the suffix array whose longest common prefix has at least that many lines: a repeated
+run. Its first occurrence stays; the lines of all later ones go if the run has enough characters in
+all, or enough lines. Longer runs are covered by the overlapping intervals inside them, so sorting
+may stop at the number of lines from which on every run counts.
 """
 
 from __future__ import annotations
@@ -22,23 +23,30 @@ from pyspark.sql import functions as F
 from rarewatch.llm.common import arrow_rows, id_and_text, stored, text_batches
 from rarewatch.sources.tables import load
 
-#: Repeated runs of this many lines (a power of two) go, however short the lines are.
+#: Repeated runs of this many lines go, however short the lines are.
 RUN_LINES = 4
-#: A single repeated line goes if it has this many characters.
+#: Shorter runs, single lines included, go if their lines have this many characters together.
 LINE_CHARS = 40
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, line, chars)``: every line that isn't blank, with its position among these and a 128-bit hash."""
+    """``(doc_id, at, line, begin, end)``: every line that isn't blank, by its position among these and a 128-bit hash.
+
+    ``begin`` and ``end`` count the characters of such lines up to its start and its end.
+    """
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in text_batches(batches):
-            rows = [(d, at, xxhash.xxh3_128_digest(line.encode()), len(line)) for d, text in zip(doc_ids, texts, strict=True)
-                    for at, line in enumerate(filter(str.strip, text.split("\n")))]
+            rows = []
+            for doc_id, text in zip(doc_ids, texts, strict=True):
+                end = 0
+                for at, line in enumerate(filter(str.strip, text.split("\n"))):
+                    begin, end = end, end + len(line)
+                    rows.append((doc_id, at, xxhash.xxh3_128_digest(line.encode()), begin, end))
             if rows:
-                yield arrow_rows(["doc_id", "at", "line", "chars"], [pa.int64(), pa.int32(), pa.binary(), pa.int32()],
+                yield arrow_rows(["doc_id", "at", "line", "begin", "end"], [pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int32()],
                                  list(zip(*rows, strict=True)))
 
-    return docs.where("doc_id is not null").mapInArrow(scan, "doc_id long, at int, line binary, chars int")
+    return docs.where("doc_id is not null").mapInArrow(scan, "doc_id long, at int, line binary, begin int, end int")
 
 
 def _ranked(suffixes: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -56,17 +64,18 @@ def _ranked(suffixes: DataFrame, keys: list[str], name: str) -> DataFrame:
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, line_chars: int = LINE_CHARS) -> DataFrame:
     """``(doc_id, lines)``: positions, among lines that aren't blank, of later copies of repeated runs."""
     later = F.struct("doc_id", "at") > F.col("first")
-    suffixes = _ranked(_lines(docs), ["line"], "lines-1")
-    found = suffixes.where(later & (F.col("chars") >= line_chars)).select("doc_id", "at")
-    length = 1
-    while length < run_lines:
-        halves = suffixes.groupBy("doc_id", "at").agg(F.min("rank").alias("left"))
-        follows = halves.select("doc_id", (F.col("at") - length).alias("at"), F.col("left").alias("right"))
-        length *= 2
-        suffixes = _ranked(halves.join(follows, ["doc_id", "at"]), ["left", "right"], f"lines-{length}")
-    if run_lines > 1:
-        run = F.explode(F.sequence(F.col("at"), F.col("at") + length - 1))
-        found = found.union(suffixes.where(later).select("doc_id", run.alias("at")))
+    ranked = {1: _ranked(_lines(docs), ["line"], "lines-1")}
+    for length in range(2, run_lines + 1):
+        part = 1 << (length - 1).bit_length() - 1  # the longest power of two that is shorter; two of them cover the run
+        runs = ranked[part].groupBy("doc_id", "at").agg(F.min(F.struct("rank", "begin", "end")).alias("run"))
+        left = runs.select("doc_id", "at", F.col("run.rank").alias("left"), "run.begin")
+        right = runs.select("doc_id", (F.col("at") - (length - part)).alias("at"), F.col("run.rank").alias("right"), "run.end")
+        ranked[length] = _ranked(left.join(right, ["doc_id", "at"]), ["left", "right"], f"lines-{length}")
+    found = None
+    for length, runs in ranked.items():
+        counts = F.lit(length == run_lines > 1) | (F.col("end") - F.col("begin") >= line_chars)
+        lines = runs.where(later & counts).select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + length - 1)).alias("at"))
+        found = lines if found is None else found.union(lines)
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("lines"))
 
 
@@ -87,7 +96,7 @@ def dedup_lines(docs: DataFrame, run_lines: int = RUN_LINES, line_chars: int = L
     """``docs`` with later copies of repeated line runs deleted from ``text``, and ``removed_lines``.
 
     Occurrences are ordered by ``doc_id`` and position. A run counts if it has ``run_lines`` lines
-    (a power of two), or is one line of ``line_chars`` characters. Blank lines are skipped in
+    (two or more), or if its lines have ``line_chars`` characters together. Blank lines are skipped in
     comparing and always stay. No document is dropped: one whose lines were all copies keeps an
     empty or blank text. Null texts stay null; documents with a null ``doc_id`` are left as they
     are; rows that repeat a ``doc_id`` are compared with other documents, not with each other.

@@ -10,11 +10,11 @@ def brute(texts, run_lines, line_chars):
     seen, out = {}, []
     lines = [[x for x in (t or "").split("\n") if x.strip()] for t in texts]
     gone = [set() for _ in texts]
-    for size in (1, run_lines):
+    for size in range(1, run_lines + 1):
         for d, own in enumerate(lines):
             for at in range(len(own) - size + 1):
                 run = tuple(own[at:at + size])
-                if (size, run) in seen and (size == run_lines or len(run[0]) >= line_chars):
+                if (size, run) in seen and (size == run_lines or sum(map(len, run)) >= line_chars):
                     gone[d].update(range(at, at + size))
                 seen.setdefault((size, run), (d, at))
     for d, text in enumerate(texts):
@@ -36,6 +36,12 @@ def test_equals_plain_scan(documents, odd_texts):
     assert rows[0].score == "extra"
 
 
+def test_short_lines_of_short_runs_go_together(documents):
+    pair, three = "twenty-one characters\nand nineteen of them", "fifteen letters\nanother fifteen\nand ten too"
+    rows = dedup_lines(documents([pair, three, f"new\n{pair}", f"{three}\nnew", "and ten too\nfifteen letters"])).collect()
+    assert [r.text for r in sorted(rows)] == [pair, three, "new", "new", "and ten too\nfifteen letters"]
+
+
 def test_repeated_and_null_ids(documents):
     copy = "one line that has enough characters to count\nand another line that has enough characters too"
     docs = documents([copy, copy, copy, "x"], [1, 1, 2, None])
