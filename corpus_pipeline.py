@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarewatch.llm.common import stored
+from rarewatch.llm.common import stored, with_row_keys
 from rarewatch.llm.decontamination import contamination
 from rarewatch.llm.line_dedup import dedup_lines
 from rarewatch.llm.quality import quality
@@ -16,16 +16,16 @@ from rarewatch.llm.unigram import encode_documents
 from rarewatch.sources.tables import load
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``rejected``; a null id is never rejected."""
-    ids = rejected.select(F.col("doc_id").alias("_rejected"))
-    return docs.join(ids, F.col("doc_id").cast("long") == F.col("_rejected"), "left_anti")
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Rows with their key as ``doc_id``, for operators that judge every row by itself."""
+    return rows.withColumn("doc_id", F.col("_row"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are more likely junk than text."""
-    judged = quality(docs, load(spark, tables_dir, "labels"), site="source", path="lang")
-    return _without(docs, judged.where(~F.col("keep")))
+    rows = with_row_keys(docs, "quality-input")
+    judged = quality(rows, load(spark, tables_dir, "labels"), site="source", path="lang", row="_row")
+    return rows.join(judged.where(~F.col("keep")).select("_row"), "_row", "left_anti").drop("_row")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,14 +38,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest ``doc_id``."""
-    groups = near_duplicates(docs, shingle=3, max_bits=3)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Of each group of near copies keep one row: the first with the smallest ``doc_id``, or without one if none has it."""
+    rows = with_row_keys(docs, "near-dedup-input")
+    groups = near_duplicates(_by_row(rows), shingle=3, max_bits=3).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("doc_id"), "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    return _without(docs, contamination(docs, load(spark, tables_dir, "benchmark")).where("contaminated"))
+    rows = with_row_keys(docs, "decontamination-input")
+    judged = contamination(_by_row(rows), load(spark, tables_dir, "benchmark"))
+    return rows.join(judged.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

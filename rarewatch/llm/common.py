@@ -26,14 +26,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that text operators read; other columns never reach a task.
+def with_row_keys(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number in ``_row`` that no other row has, whatever their ids; written, so that it stays the same."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
+def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
+    """The two columns that text operators read, and those named; other columns never reach a task.
 
     From then on the session sends at most ``ROWS_PER_BATCH`` rows to a Python worker at a time.
     """
     ship_package(docs.sparkSession)
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[tuple[list, list[str]]]:

@@ -20,33 +20,37 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarewatch.llm.common import arrow_rows, id_and_text, stored, text_batches
+from rarewatch.llm.common import arrow_rows, id_and_text, stored, text_batches, with_row_keys
 from rarewatch.sources.tables import load
 
 #: Repeated runs of this many lines go, however short the lines are.
 RUN_LINES = 4
 #: Shorter runs, single lines included, go if their lines have this many characters together.
 LINE_CHARS = 40
+#: The order in which occurrences are compared.
+PLACE = ["doc_id", "row", "at"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, line, begin, end)``: every line that isn't blank, by its position among these and a 128-bit hash.
+    """``(doc_id, row, at, line, begin, end)``: every line that isn't blank, by its position among these and a 128-bit hash.
 
-    ``begin`` and ``end`` count the characters of such lines up to its start and its end.
+    ``begin`` and ``end`` count the characters of such lines up to its start and its end. Rows
+    without a ``doc_id`` get the largest one, so that they come last.
     """
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in text_batches(batches):
+        for keys, texts in text_batches(batches):
             rows = []
-            for doc_id, text in zip(doc_ids, texts, strict=True):
+            for key, text in zip(keys, texts, strict=True):
                 end = 0
                 for at, line in enumerate(filter(str.strip, text.split("\n"))):
                     begin, end = end, end + len(line)
-                    rows.append((doc_id, at, xxhash.xxh3_128_digest(line.encode()), begin, end))
+                    rows.append((*key.values(), at, xxhash.xxh3_128_digest(line.encode()), begin, end))
             if rows:
-                yield arrow_rows(["doc_id", "at", "line", "begin", "end"], [pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int32()],
+                yield arrow_rows([*PLACE, "line", "begin", "end"], [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int32()],
                                  list(zip(*rows, strict=True)))
 
-    return docs.where("doc_id is not null").mapInArrow(scan, "doc_id long, at int, line binary, begin int, end int")
+    key = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.col("_row").alias("row"))
+    return id_and_text(docs, "_row").select(key, "text").mapInArrow(scan, "doc_id long, row long, at int, line binary, begin int, end int")
 
 
 def _ranked(suffixes: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -54,7 +58,7 @@ def _ranked(suffixes: DataFrame, keys: list[str], name: str) -> DataFrame:
 
     Suffixes whose keys no other has are left out. Ranks increase with the keys but have gaps.
     """
-    repeated = (suffixes.groupBy(*keys).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
+    repeated = (suffixes.groupBy(*keys).agg(F.count("*").alias("n"), F.min(F.struct(*PLACE)).alias("first"))
                 .where("n > 1").drop("n"))
     ranks = stored(repeated.repartitionByRange(*keys).sortWithinPartitions(*keys)
                    .withColumn("rank", F.monotonically_increasing_id()), f"{name}-ranks")
@@ -62,21 +66,23 @@ def _ranked(suffixes: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, line_chars: int = LINE_CHARS) -> DataFrame:
-    """``(doc_id, lines)``: positions, among lines that aren't blank, of later copies of repeated runs."""
-    later = F.struct("doc_id", "at") > F.col("first")
+    """``(row, lines)``: positions, among lines that aren't blank, of later copies of repeated runs.
+
+    ``docs`` has a unique ``_row`` besides ``doc_id`` and ``text``.
+    """
+    later = F.struct(*PLACE) > F.col("first")
     ranked = {1: _ranked(_lines(docs), ["line"], "lines-1")}
     for length in range(2, run_lines + 1):
         part = 1 << (length - 1).bit_length() - 1  # the longest power of two that is shorter; two of them cover the run
-        runs = ranked[part].groupBy("doc_id", "at").agg(F.min(F.struct("rank", "begin", "end")).alias("run"))
-        left = runs.select("doc_id", "at", F.col("run.rank").alias("left"), "run.begin")
-        right = runs.select("doc_id", (F.col("at") - (length - part)).alias("at"), F.col("run.rank").alias("right"), "run.end")
-        ranked[length] = _ranked(left.join(right, ["doc_id", "at"]), ["left", "right"], f"lines-{length}")
+        left = ranked[part].select(*PLACE, F.col("rank").alias("left"), "begin")
+        right = ranked[part].select("row", (F.col("at") - (length - part)).alias("at"), F.col("rank").alias("right"), "end")
+        ranked[length] = _ranked(left.join(right, ["row", "at"]), ["left", "right"], f"lines-{length}")
     found = None
     for length, runs in ranked.items():
         counts = F.lit(length == run_lines > 1) | (F.col("end") - F.col("begin") >= line_chars)
-        lines = runs.where(later & counts).select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + length - 1)).alias("at"))
+        lines = runs.where(later & counts).select("row", F.explode(F.sequence(F.col("at"), F.col("at") + length - 1)).alias("at"))
         found = lines if found is None else found.union(lines)
-    return found.groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("lines"))
+    return found.groupBy("row").agg(F.array_sort(F.collect_set("at")).alias("lines"))
 
 
 def _without_lines(texts: pd.Series, drops: pd.Series) -> pd.Series:
@@ -98,12 +104,12 @@ def dedup_lines(docs: DataFrame, run_lines: int = RUN_LINES, line_chars: int = L
     Occurrences are ordered by ``doc_id`` and position. A run counts if it has ``run_lines`` lines
     (two or more), or if its lines have ``line_chars`` characters together. Blank lines are skipped in
     comparing and always stay. No document is dropped: one whose lines were all copies keeps an
-    empty or blank text. Null texts stay null; documents with a null ``doc_id`` are left as they
-    are; rows that repeat a ``doc_id`` are compared with other documents, not with each other.
+    empty or blank text. Null texts stay null. Every row is a document of its own: rows that share a
+    ``doc_id`` are compared in the order they are read, and rows without one after all others.
     """
-    drops = repeated_lines(id_and_text(docs), run_lines, line_chars)
-    drops = drops.select(F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_lines"))
-    joined = docs.join(drops, F.col("doc_id").cast("long") == F.col("_doc_id"), "left")
+    rows = with_row_keys(docs, "lines-input")
+    drops = repeated_lines(rows, run_lines, line_chars)
+    joined = rows.join(drops.select(F.col("row").alias("_row"), F.col("lines").alias("_lines")), "_row", "left")
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.pandas_udf(_without_lines, "string")("text", "_lines"))
     kept = {c: text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns}
     return joined.select(*kept.values(), F.coalesce(F.size("_lines"), F.lit(0)).alias("removed_lines"))

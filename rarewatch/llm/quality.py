@@ -59,31 +59,34 @@ def _prior_weight(groups: DataFrame, prior: str) -> float:
     return float(np.clip((spread or 0.0) / between - 1 if between else high, low, high))
 
 
-def quality(docs: DataFrame, labels: DataFrame, site: str, path: str) -> DataFrame:
+def quality(docs: DataFrame, labels: DataFrame, site: str, path: str, row: str | None = None) -> DataFrame:
     """``(doc_id, evidence, site_share, path_share, quality, keep)`` for every document.
 
     ``site`` and ``path`` name columns of ``docs``; a path belongs to its site. ``labels`` has
     ``doc_id`` and ``quality`` (1 good, 0 not), of which at most ``SAMPLE_ROWS`` are learned from.
     A null site or path is a group of its own. Null, empty and blank texts count as text without
     words. A document's own evidence is left out of its site's and path's record. Each input row
-    gives one row.
+    gives one row; ``row`` names a column of whole numbers that comes back with it, for tables
+    whose ``doc_id`` does not tell rows apart.
     """
     ship_package(docs.sparkSession)
+    keys = ["doc_id", *([row] if row else [])]
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-                       F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.col("text").cast("string").alias("text"))
+                       F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.col("text").cast("string").alias("text"), *keys[1:])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([shape(t or "") for t in batch.column(3).to_pylist()]).reshape(-1, len(FEATURES))
-            yield arrow_rows(["doc_id", "site", "path", *FEATURES], [pa.int64(), pa.string(), pa.string()] + [pa.float64()] * len(FEATURES),
-                             [batch.column(0), batch.column(1), batch.column(2), *found.T])
+            yield arrow_rows([*keys, "site", "path", *FEATURES],
+                             [pa.int64()] * len(keys) + [pa.string(), pa.string()] + [pa.float64()] * len(FEATURES),
+                             [batch.column(0), *batch.columns[4:], batch.column(1), batch.column(2), *found.T])
 
-    shapes = stored(text.mapInArrow(scan, "doc_id long, site string, path string, " + ", ".join(f"{f} double" for f in FEATURES)), "quality-shapes")
+    shapes = stored(text.mapInArrow(scan, ", ".join([*(f"{k} long" for k in keys), "site string", "path string", *(f"{f} double" for f in FEATURES)])), "quality-shapes")
     known = shapes.join(F.broadcast(labelled_sample(labels, "quality")), "doc_id").select(*FEATURES, "label").collect()
     rows = np.array(known, dtype=np.float64).reshape(-1, len(FEATURES) + 1)
     *weights, intercept = fit(rows[:, :-1], rows[:, -1], ridge=0.1).tolist()
     log_odds = sum((F.col(f) * w for f, w in zip(FEATURES, weights, strict=True)), F.lit(intercept))
-    scored = shapes.select("doc_id", "site", "path", (1 / (1 + F.exp(-log_odds))).alias("evidence"))
+    scored = shapes.select(*keys, "site", "path", (1 / (1 + F.exp(-log_odds))).alias("evidence"))
 
     paths = stored(scored.groupBy("site", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good")), "quality-paths")
     total, good = paths.agg(F.sum("n"), F.sum("good")).first()
@@ -103,7 +106,7 @@ def quality(docs: DataFrame, labels: DataFrame, site: str, path: str) -> DataFra
     return (scored.join(record, ["site", "path"])
             .withColumn("site_share", others_site).withColumn("path_share", others_path)
             .withColumn("quality", posterior / (1 + posterior))
-            .select("doc_id", "evidence", "site_share", "path_share", "quality", (F.col("quality") >= LEAST_QUALITY).alias("keep")))
+            .select(*keys, "evidence", "site_share", "path_share", "quality", (F.col("quality") >= LEAST_QUALITY).alias("keep")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

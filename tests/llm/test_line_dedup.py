@@ -44,7 +44,7 @@ def test_short_lines_of_short_runs_go_together(documents):
 
 def test_repeated_and_null_ids(documents):
     copy = "one line that has enough characters to count\nand another line that has enough characters too"
-    docs = documents([copy, copy, copy, "x"], [1, 1, 2, None])
-    rows = sorted(((r.doc_id or 0, r.removed_lines) for r in dedup_lines(docs).collect()))
-    assert rows == [(0, 0), (1, 0), (1, 0), (2, 2)]
+    docs = documents([copy, copy, copy, "x", copy, f"of its own\n{copy}"], [1, 1, 2, None, None, 1])
+    rows = sorted(((r.doc_id or 0, r.removed_lines, r.text) for r in dedup_lines(docs).collect()))
+    assert rows == [(0, 0, "x"), (0, 2, ""), (1, 0, copy), (1, 2, ""), (1, 2, "of its own"), (2, 2, "")]
     assert dedup_lines(docs.limit(0)).count() == 0
