@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarewatch.llm.common import arrow_rows, id_and_text, stored, text_batches
+from rarewatch.llm.common import arrow_rows, id_and_text, stored, text_batches, with_row_keys
 from rarewatch.sources.tables import load
 
 #: Bytes of an anchor (a power of two).
@@ -169,12 +169,12 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Returns ``(doc_id, n_bytes, kept, removed)``: the UTF-8 length, the remaining bytes and the
     maximal removed runs as ``(first, end)``. All copies go, the first included; strings never reach
-    over documents, and are judged on the input. Null and empty texts have no bytes. ``doc_id`` must
-    be unique; documents without one keep all their bytes.
+    over documents, and are judged on the input. Null and empty texts have no bytes. Every row is a
+    document of its own, also if it shares its ``doc_id`` or has none.
     """
-    docs = id_and_text(docs)
-    starts = repeated_starts(docs.where("doc_id is not null"), length)
-    by_doc = starts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("ranges"))
+    rows = with_row_keys(id_and_text(docs), "repeats-input")
+    starts = repeated_starts(rows.select(F.col("_row").alias("doc_id"), "text"), length)
+    by_row = starts.groupBy(F.col("doc_id").alias("_row")).agg(F.collect_list(F.struct("first", "n")).alias("ranges"))
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
                         ("removed", pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))])
 
@@ -194,7 +194,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 row = {"doc_id": doc_id, "n_bytes": len(raw), "kept": b"".join(kept) + raw[reached:], "removed": runs}
                 yield pa.RecordBatch.from_pylist([row], schema=schema)
 
-    return docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
+    return rows.join(by_row, "_row", "left").select("doc_id", "text", "ranges").mapInArrow(
         scan, "doc_id long, n_bytes long, kept binary, removed array<struct<first: long, end: long>>")
 
 

@@ -56,5 +56,12 @@ def test_levels_merge_like_a_counter(spark):
     assert {r.core for r in index.repeated().collect()} == {1, 2, 3, 4}
 
 
+def test_rows_that_share_an_id_or_have_none(documents):
+    say = lambda seed: "".join(random.Random(seed).choices("abcdefgh ", k=300))
+    docs = documents([say(1), say(1), say(2), say(2), say(3), say(4)], [1, None, 2, 2, 2, None])
+    rows = sorted(((r.doc_id or 0, bytes(r.kept).decode()) for r in remove_repeats(docs).collect()))
+    assert rows == [(0, ""), (0, say(4)), (1, ""), (2, ""), (2, ""), (2, say(3))]
+
+
 def test_no_documents(documents):
     assert remove_repeats(documents(["x"]).limit(0)).count() == 0
