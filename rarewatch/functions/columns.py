@@ -51,8 +51,9 @@ def threshold_or_default(c: str | Column, default: float = 0.5) -> Column:
 
 def text_to_double(c: str | Column) -> Column:
     """Text without white space around it, read as a decimal number, null when it is not one."""
-    t = F.regexp_replace(col_(c), r"^\s+|\s+$", "")
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    c = col_(c)
+    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double")).when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

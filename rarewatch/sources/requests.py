@@ -53,31 +53,31 @@ def parse_records(requests: DataFrame, fields: Sequence[str] = FIELDS, *, dedup:
     Rows equal in (request_id, received_at) are one delivery and parse once
     (streams drop re-deliveries before parsing and pass ``dedup=False``).
     Hidden helpers ``batch_size`` and ``is_batch`` support validation and audit ids.
-    Records are exploded as raw text first and converted in one projection.
+
+    Each payload is parsed and judged once, and each field converted once: ``inline`` and ``explode``
+    hand on finished values, while plain columns would be evaluated again by every later expression
+    that names them, once per record of a batch.
     """
     d = requests.dropDuplicates(["request_id", "received_at"]) if dedup else requests
     # As the only element of an array, text after the record is an error instead of being passed over.
     listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(payload_schema(fields)),
                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    p = d.withColumn("__l", listed).withColumn("__p", F.when(F.size("__l") == 1, F.col("__l")[0])).drop("__l")
-    malformed = F.col("__p").isNull() | ~F.col("payload").rlike(r"\}\s*$")
-    txs = F.col("__p.transactions")
-    is_batch = ~malformed & txs.isNotNull()
-    raw_type = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    single = F.struct(*[F.col(f"__p.{f}").alias(f) for f in fields])
-    blank = F.lit(None).cast(raw_type)
-    raw = (F.when(malformed, F.array(blank))
-           .when(is_batch & (F.size(txs) == 0), F.array(blank))
-           .when(is_batch, txs)
-           .otherwise(F.array(single)))
-    status = (F.when(malformed, F.lit("malformed")).when(is_batch & (F.size(txs) == 0), F.lit("empty"))
-              .otherwise(F.lit("ok")))
-    size = F.when(is_batch, F.size(txs)).when(~malformed, F.lit(1))
-    exploded = p.select(*CONTEXT, status.alias("status"), size.alias("batch_size"), is_batch.alias("is_batch"),
-                        F.posexplode(raw).alias("__pos", "__r"))
-    return exploded.select(
-        *CONTEXT, F.when(F.col("status") == "ok", F.col("__pos")).cast("int").alias("record_index"), "status",
-        *[json_number(F.col(f"__r.{f}")).alias(f) for f in fields], "batch_size", "is_batch")
+    closed = F.col("payload").rlike(r"\}\s*$")
+    p = d.select(*CONTEXT, F.inline(F.array(F.struct(F.when(closed, listed).alias("__l")))))
+    record, txs = F.col("__l")[0], F.col("__l")[0]["transactions"]
+    ok = F.coalesce((F.size("__l") == 1) & record.isNotNull(), F.lit(False))
+    is_batch = ok & txs.isNotNull()
+    blank = F.array(F.lit(None).cast(T.StructType([T.StructField(f, T.StringType()) for f in fields])))
+    raw = (F.when(~ok | (is_batch & (F.size(txs) == 0)), blank).when(is_batch, txs)
+           .otherwise(F.array(F.struct(*[record[f].alias(f) for f in fields]))))
+    status = F.when(~ok, F.lit("malformed")).when(is_batch & (F.size(txs) == 0), F.lit("empty")).otherwise(F.lit("ok"))
+    size = F.when(is_batch, F.size(txs)).when(ok, F.lit(1))
+    judged = p.select(*CONTEXT, F.inline(F.array(F.struct(status.alias("status"), size.alias("batch_size"),
+                                                          is_batch.alias("is_batch"), raw.alias("__raw")))))
+    numbers = F.transform("__raw", lambda r: F.struct(*[json_number(r[f]).alias(f) for f in fields]))
+    records = judged.select(*CONTEXT, "status", "batch_size", "is_batch", F.posexplode(numbers).alias("__pos", "__r"))
+    return records.select(*CONTEXT, F.when(F.col("status") == "ok", F.col("__pos")).cast("int").alias("record_index"),
+                          "status", *[F.col(f"__r.{f}").alias(f) for f in fields], "batch_size", "is_batch")
 
 
 def record_errors(fields: Sequence[str] = FIELDS, non_negative: Sequence[str] = CARD.non_negative) -> Column:

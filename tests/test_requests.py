@@ -6,6 +6,7 @@ import math
 import os
 import re
 import shutil
+import time
 
 import pandas as pd
 import pytest
@@ -165,3 +166,15 @@ def test_quarantine_summary_matches_reference(spark, tables):
             requests.setdefault((day, e), set()).add(r[0])
     got = {(x["day"], x["error"]): (x["records"], x["requests"]) for x in traffic.quarantine_summary(spark, tables).collect()}
     assert got == {k: (counts[k], len(requests[k])) for k in counts}
+
+
+def test_cost_of_a_large_batch_grows_with_its_size(spark):
+    # Made-up payloads: a full batch of a thousand records, some of them bad.
+    record = {f: 1.5 for f in FIELDS}
+    batch = json.dumps({"transactions": [record | {"V3": None if i % 10 == 0 else i} for i in range(1000)]})
+    log = spark.createDataFrame([(f"b{i}", "h", "/predict/batch", None, dt.datetime(2026, 3, 2), batch) for i in range(20)],
+                                rq.REQUEST_SCHEMA)
+    start = time.monotonic()
+    bad = rq.validate_records(rq.parse_records(log)).where("not valid").groupBy("errors").count().collect()
+    assert [tuple(r) for r in bad] == [(["missing:V3"], 2000)]
+    assert time.monotonic() - start < 60
