@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarewatch.functions.columns import finite_value
 from rarewatch.operators.prepare import ScalerColumn, apply_robust_scaler, scaler_frame
 from rarewatch.operators.validate import MissingColumns, missing_columns
 from rarewatch.session import work_root
@@ -29,7 +30,6 @@ log = logging.getLogger("rarewatch")
 
 WEIGHT = "__weight"
 VECTOR = "__features"
-ROWS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -56,18 +56,21 @@ def with_weights(df: DataFrame, label: str, pos_weight: float) -> DataFrame:
 def fit_trees(df: DataFrame, features: Sequence[str], label: str, settings: TreeSettings) -> GBTClassificationModel:
     """Fit class-weighted gradient-boosted trees; lineage is checkpointed every 10 trees.
 
+    Row sampling depends on where a row lies, so rows are placed by a seeded hash of their values:
+    the same rows give the same trees, however the input is partitioned or ordered. There is one
+    partition per core, or per shuffle partition where the session has more of those.
+
     Node ids are not cached: at depth 4 walking a tree per row is cheaper than the
     extra cached node-id data each round writes and checkpoints.
     """
     work_root(df.sparkSession)
-    data = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(
-        with_weights(df.select(*features, label), label, settings.pos_weight)).select(
+    rows = with_weights(df.select(*features, label), label, settings.pos_weight)
+    place = F.xxhash64(F.lit(settings.seed), *features, label)
+    parts = max(df.sparkSession.sparkContext.defaultParallelism,
+                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = rows.withColumn("__place", place).repartition(parts, "__place").sortWithinPartitions("__place")
+    data = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(placed).select(
         VECTOR, F.col(label).cast("double").alias(label), WEIGHT)
-    # Each boosting round runs several jobs over the data, so partitions are sized to the rows.
-    n = data.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    if parts < data.rdd.getNumPartitions():
-        data = data.coalesce(parts)
     gbt = GBTClassifier(featuresCol=VECTOR, labelCol=label, weightCol=WEIGHT, maxIter=settings.n_trees,
                         maxDepth=settings.depth, stepSize=settings.learning_rate,
                         subsamplingRate=settings.subsample, featureSubsetStrategy=str(settings.colsample),
@@ -75,6 +78,25 @@ def fit_trees(df: DataFrame, features: Sequence[str], label: str, settings: Tree
     return gbt.fit(data)
 
 
+def filled(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Scaled features with 0, their median, in place of null and non-finite values."""
+    return scaled.withColumns({f: F.coalesce(finite_value(F.col(f"`{f}`")), F.lit(0.0)) for f in features})
+
+
+def side_by_side(df: DataFrame, pipelines: dict[str, "ScoringPipeline"], keep: Sequence[str]) -> DataFrame:
+    """``keep`` and one probability column per pipeline, from one scan of unscaled rows.
+
+    Every pipeline applies its own scaler to the values as they came.
+    """
+    features = list(dict.fromkeys(f for p in pipelines.values() for f in p.features))
+    out = df.select(*keep, F.struct(*[F.col(f"`{f}`") for f in features]).alias("__values"))
+    done = [*keep, "__values"]
+    for name, pipeline in pipelines.items():
+        own = out.select(*done, *[F.col(f"__values.`{f}`").alias(f) for f in pipeline.features])
+        out, done = pipeline.probability(own, out=name), [*done, name]
+    return out.select(*keep, *pipelines)
+
+
 def positive_probability(model: GBTClassificationModel, df: DataFrame, features: Sequence[str],
                          out: str = "probability") -> DataFrame:
     """Adds the positive-class probability (logistic of twice the boosted margin)."""
@@ -120,6 +142,7 @@ class ScoringPipeline:
     version: str
     knots: list[tuple[float, float]] = field(default_factory=list)
     non_negative: tuple[str, ...] = ()
+    fill_missing: bool = False  # read null and non-finite features as the column's middle, which scaling moves to 0
 
     def probability(self, df: DataFrame, out: str = "fraud_probability") -> DataFrame:
         """Order, scale and score rows; calibrated when knots exist. Fails naming missing feature columns."""
@@ -127,6 +150,8 @@ class ScoringPipeline:
         if missing:
             raise MissingColumns(missing)
         scaled = apply_robust_scaler(df, self.scaler)
+        if self.fill_missing:
+            scaled = filled(scaled, self.features)
         raw = positive_probability(self.trees, scaled, self.features, "__raw")
         if self.knots:
             return apply_knots(raw, "__raw", self.knots, out).drop("__raw")
@@ -149,7 +174,7 @@ class ScoringPipeline:
         spark.createDataFrame([(float(a), float(b)) for a, b in self.knots], "score double, fitted double") \
             .coalesce(1).write.mode("overwrite").parquet(f"{path}/calibrator")
         meta = {"features": list(self.features), "threshold": self.threshold, "version": self.version,
-                "non_negative": list(self.non_negative)}
+                "non_negative": list(self.non_negative), "fill_missing": self.fill_missing}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             f"{path}/meta")
 
@@ -161,7 +186,7 @@ class ScoringPipeline:
         knots = [(r["score"], r["fitted"]) for r in spark.read.parquet(f"{path}/calibrator").collect()]
         trees = GBTClassificationModel.load(f"{path}/trees")
         return cls(tuple(meta["features"]), scaler, trees, float(meta["threshold"]), meta["version"], sorted(knots),
-                   tuple(meta.get("non_negative", ())))
+                   tuple(meta.get("non_negative", ())), meta.get("fill_missing", False))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -33,7 +33,10 @@ def dedup_report(groups: DataFrame) -> dict:
 
 def dedup_exact(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of card rows equal on every feature and the label: smallest txn_id and copies."""
-    groups = prepare.dedup_groups(load(spark, tables, "card_txn"), CARD.columns, CARD.key)
+    groups = checkpointed(prepare.dedup_groups(load(spark, tables, "card_txn"), CARD.columns, CARD.key))
+    report = dedup_report(groups)
+    log.info("dedup card: rows=%d kept=%d removed=%d share=%.6f", report["rows"], report["kept"], report["removed"],
+             report["share"])
     return groups.select(F.col(CARD.key).cast("bigint").alias(CARD.key), F.col("copies").cast("bigint").alias("copies"))
 
 
@@ -109,15 +112,18 @@ class Prepared:
     out_dir: str | None
 
 
-def prepare_splits(df: DataFrame, profile: Profile, out_dir: str | None, *, method: str = "stratified",
-                   seed: int = 42, test: float = 0.15, val: float = 0.15, baseline_fraction: float | None = 0.2,
-                   scaled: tuple | None = None) -> Prepared:
-    """Validate, deduplicate, split, fit the scaler on train, scale every split and flag a baseline.
+def split_rows(df: DataFrame, profile: Profile, *, method: str = "stratified", seed: int = 42, test: float = 0.15,
+               val: float = 0.15) -> tuple[DataFrame, dict]:
+    """Valid rows, each distinct one once, with ``split``; and the report on what deduplication removed.
 
-    ``method`` is "stratified" (seeded, exact per-class sizes) or "temporal"
-    (ordered by the first feature, then the key). With ``out_dir`` the splits,
-    the baseline and the scaler are written to sub-folders.
+    ``method`` is "stratified" (seeded, exact per-class sizes) or "temporal" (ordered by the profile's
+    time column, then the key). Without a time column the split is stratified.
     """
+    if method not in ("stratified", "temporal"):
+        raise ValueError(f"unknown split method {method!r}")
+    if method == "temporal" and (profile.time is None or profile.time not in df.columns):
+        log.warning("split %s: no time column, so rows are split by class instead of by time", profile.name)
+        method = "stratified"
     cols = [profile.key, *profile.features, profile.label]
     valid = df.select(*cols).filter(validate.valid_rows(profile)).withColumn(
         profile.label, F.col(profile.label).cast("int"))
@@ -128,12 +134,20 @@ def prepare_splits(df: DataFrame, profile: Profile, out_dir: str | None, *, meth
     log.info("dedup %s: rows=%d kept=%d removed=%d share=%.6f", profile.name, report["rows"], report["kept"],
              report["removed"], report["share"])
     deduped = deduped.select(*cols)
-    if method == "stratified":
-        split = prepare.stratified_split(deduped, profile.label, profile.key, test=test, val=val, seed=seed)
-    elif method == "temporal":
-        split = prepare.positional_split(deduped, [profile.features[0], profile.key], test=test, val=val)
-    else:
-        raise ValueError(f"unknown split method {method!r}")
+    if method == "temporal":
+        return prepare.positional_split(deduped, [profile.time, profile.key], test=test, val=val), report
+    return prepare.stratified_split(deduped, profile.label, profile.key, test=test, val=val, seed=seed), report
+
+
+def prepare_splits(df: DataFrame, profile: Profile, out_dir: str | None, *, method: str = "stratified",
+                   seed: int = 42, test: float = 0.15, val: float = 0.15, baseline_fraction: float | None = 0.2,
+                   scaled: tuple | None = None) -> Prepared:
+    """Validate, deduplicate, split, fit the scaler on train, scale every split and flag a baseline.
+
+    ``method`` is that of ``split_rows``. With ``out_dir`` the splits,
+    the baseline and the scaler are written to sub-folders.
+    """
+    split, report = split_rows(df, profile, method=method, seed=seed, test=test, val=val)
     # The split is a comparison with literal cut keys over the materialised rows, so it is not stored again.
     scale_cols = tuple(scaled if scaled is not None else profile.scaled)
     params = prepare.fit_robust_scaler(split.filter(F.col("split") == "train"), scale_cols)

@@ -64,15 +64,30 @@ def metric_row(scored: DataFrame, threshold: float, label: str = "label") -> Dat
     return m.select(*metrics.METRIC_NAMES)
 
 
-def recall_threshold(scored: DataFrame, min_recall: float, label: str = "label") -> float:
+def choose_threshold(scored: DataFrame, strategy: str = "recall", *, min_recall: float = 0.85, miss_cost: float = 10.0,
+                     alarm_cost: float = 1.0, label: str = "label") -> float:
+    """The decision threshold for one scored table.
+
+    "recall" takes the largest score that catches ``min_recall`` of the positives, or the score with
+    the best F1 if none does; "cost" the score with the least cost of misses and false alarms. Without
+    positives both give 0.5.
+    """
     s = scored.withColumn(RUN, F.lit(0)).select(RUN, F.col(label).alias("label"), "score")
-    return float(thresholds.recall_floor(s, [RUN], min_recall).collect()[0]["threshold"])
+    if strategy == "cost":
+        return float(thresholds.min_cost(s, [RUN], miss_cost, alarm_cost).first()["threshold"])
+    if strategy != "recall":
+        raise ValueError(f"unknown threshold strategy {strategy!r}")
+    found = thresholds.recall_floor(s, [RUN], min_recall).first()["threshold"]
+    if found is None:
+        log.warning("no score reaches a recall of %.3f; taking the best F1 instead", min_recall)
+        found = thresholds.max_f1(s, [RUN]).first()["threshold"]
+    return float(found)
 
 
 def fit_pipeline(prepared: DataFrame, profile: Profile, scaler, settings: model.TreeSettings, *,
-                 calibrate: str | None = None, min_recall: float | None = None,
+                 calibrate: str | None = None, min_recall: float | None = None, strategy: str = "recall",
                  version: str | None = None) -> tuple[model.ScoringPipeline, DataFrame]:
-    """Fit trees on the train split, optionally calibrate on validation, choose the recall-floor threshold.
+    """Fit trees on the train split, optionally calibrate on validation, choose the threshold there by ``strategy``.
 
     Returns the pipeline and the validation metric row at that threshold,
     computed on calibrated scores when calibration is on.
@@ -91,7 +106,7 @@ def fit_pipeline(prepared: DataFrame, profile: Profile, scaler, settings: model.
         knots = [(r["score"], r["fitted"]) for r in k.collect()]
         val_scores = checkpointed(model.apply_knots(val_scores, "score", knots, "__cal").drop("score")
                                   .withColumnRenamed("__cal", "score"))
-    t = recall_threshold(val_scores, min_recall if min_recall is not None else profile.min_recall)
+    t = choose_threshold(val_scores, strategy, min_recall=profile.min_recall if min_recall is None else min_recall)
     pipeline = model.ScoringPipeline(tuple(features), list(scaler), trees, t, raw.version, knots,
                                      tuple(profile.non_negative))
     return pipeline, metric_row(val_scores, t)
@@ -111,12 +126,16 @@ def register_run(spark: SparkSession, registry: str, *, run_id: str, model_name:
 
 def train_stage(spark: SparkSession, df: DataFrame, profile: Profile, settings: model.TreeSettings, folder: str, *,
                 calibrate: str | None = None, min_recall: float | None = None, seed: int = 42,
-                staging_f1: float | None = None) -> tuple[model.ScoringPipeline, DataFrame]:
-    """Prepare, fit, threshold and save one pipeline into ``folder``; register the run with its metrics."""
+                staging_f1: float | None = None, method: str = "stratified",
+                strategy: str = "recall") -> tuple[model.ScoringPipeline, DataFrame]:
+    """Prepare, fit, threshold and save one pipeline into ``folder``; register the run with its metrics.
+
+    ``method`` is how rows are split (see ``preparation.split_rows``), ``strategy`` how the threshold is chosen.
+    """
     prep = prepare_splits(df, profile, f"{folder}/prepared", seed=seed, baseline_fraction=0.2,
-                          scaled=profile.scaled)
+                          scaled=profile.scaled, method=method)
     pipeline, row = fit_pipeline(prep.table, profile, prep.scaler, settings, calibrate=calibrate,
-                                 min_recall=min_recall)
+                                 min_recall=min_recall, strategy=strategy)
     pipeline.save(f"{folder}/pipeline")
     explain.split_gain(spark, f"{folder}/pipeline/trees", profile.features).write.mode("overwrite").parquet(
         f"{folder}/importance")
@@ -157,24 +176,35 @@ def credit_input(spark: SparkSession, tables: str) -> DataFrame:
     return raw.select(CREDIT.key, *CREDIT.features, label_from_text("default_flag").alias("Class"))
 
 
-def train_default_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Train the credit model with a class weight from its training labels and its own recall floor."""
-    df = credit_input(spark, tables)
-    folder = cache_folder(spark, tables, "credit", ["credit_default"], settings=asdict(model.TreeSettings()))
+def class_weight(train: DataFrame, label: str = "Class") -> float:
+    """Negatives over positives, rounded to two decimals."""
+    c = train.agg(F.count_if(F.col(label) == 0).alias("neg"), F.count_if(F.col(label) == 1).alias("pos")).first()
+    return round(c["neg"] / max(c["pos"], 1), 2)
+
+
+def default_model(spark: SparkSession, tables: str,
+                  settings: model.TreeSettings | None = None) -> tuple[str, model.ScoringPipeline]:
+    """The fitted credit-default pipeline, trained once and then loaded; its class weight comes from the training labels."""
+    settings = settings or model.TreeSettings()
+    folder = cache_folder(spark, tables, "credit", ["credit_default"], settings=asdict(settings))
     if not model.exists(spark, f"{folder}/pipeline"):
-        prep = prepare_splits(df, CREDIT, f"{folder}/prepared", baseline_fraction=None)
-        c = prep.table.filter(F.col("split") == "train").agg(
-            F.count_if(F.col("Class") == 0).alias("neg"), F.count_if(F.col("Class") == 1).alias("pos")).collect()[0]
-        weight = round(c["neg"] / max(c["pos"], 1), 2)
-        settings = model.TreeSettings(pos_weight=weight)
-        pipeline, row = fit_pipeline(prep.table, CREDIT, prep.scaler, settings, min_recall=CREDIT.min_recall)
-        pipeline.save(f"{folder}/pipeline")
+        prep = prepare_splits(credit_input(spark, tables), CREDIT, f"{folder}/prepared", baseline_fraction=None)
+        weight = class_weight(prep.table.filter(F.col("split") == "train"))
+        pipeline, row = fit_pipeline(prep.table, CREDIT, prep.scaler, settings.with_(pos_weight=weight),
+                                     min_recall=CREDIT.min_recall)
         row.withColumn("weight", F.lit(float(weight))).write.mode("overwrite").parquet(f"{folder}/val_metrics")
         r = row.collect()[0].asDict()
         stage = "Staging" if (r["f1_fraud"] or 0.0) >= CREDIT.staging_f1 else "None"
+        pipeline.save(f"{folder}/pipeline")
         register_run(spark, os.path.join(os.path.dirname(folder), "registry"), run_id=pipeline.version,
                      model_name="credit-gbt", dataset="credit", version_dir=folder, metrics_row=r, stage=stage,
                      threshold=pipeline.threshold)
+    return folder, model.ScoringPipeline.load(spark, f"{folder}/pipeline")
+
+
+def train_default_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Train the credit model with a class weight from its training labels and its own recall floor."""
+    folder, _ = default_model(spark, tables)
     return spark.read.parquet(f"{folder}/val_metrics").select("weight", *metrics.METRIC_NAMES)
 
 
@@ -261,22 +291,24 @@ def shap_summary(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     return glob.unionByName(rows)
 
 
-def evaluate_holdout(spark: SparkSession, tables: str, *, fail: bool = False) -> DataFrame:
-    """Evaluate stage: test metrics of the saved card pipeline at its threshold against the card targets.
-
-    The metrics are logged to the run; with ``fail`` the job raises when any target is missed.
-    """
-    folder, pipeline = card_model(spark, tables)
-    test = spark.read.parquet(f"{folder}/prepared/splits").filter(F.col("split") == "test")
+def scored_splits(spark: SparkSession, folder: str, pipeline: model.ScoringPipeline, profile: Profile,
+                  splits=("test",)) -> DataFrame:
+    """``(key, split, label, score)`` of the prepared rows that the pipeline in ``folder`` was trained beside."""
+    rows = spark.read.parquet(f"{folder}/prepared/splits").filter(F.col("split").isin(*splits))
     # The prepared splits hold scaled features; score them without scaling again.
     raw = model.ScoringPipeline(pipeline.features, [], pipeline.trees, pipeline.threshold, pipeline.version,
                                 pipeline.knots)
-    scored = score_frame(raw, test, [CARD.key, "Class"]).withColumnRenamed("Class", "label")
-    row = metric_row(scored, pipeline.threshold).collect()[0].asDict()
-    targets = load(spark, tables, "metric_targets").filter(F.col("dataset") == "card").select("metric", "target")
+    return score_frame(raw, rows, [profile.key, "split", profile.label]).withColumnRenamed(profile.label, "label")
+
+
+def gate_holdout(spark: SparkSession, tables: str, folder: str, pipeline: model.ScoringPipeline,
+                 profile: Profile) -> DataFrame:
+    """Test metrics of a saved pipeline at its threshold against its dataset's targets; the metrics are logged to the run."""
+    row = metric_row(scored_splits(spark, folder, pipeline, profile), pipeline.threshold).collect()[0].asDict()
+    targets = load(spark, tables, "metric_targets").filter(F.col("dataset") == profile.name).select("metric", "target")
     values = spark.createDataFrame([(k, None if v is None else float(v)) for k, v in row.items()],
                                    "metric string, value double")
-    out = targets.join(values, "metric", "left")
+    out = targets.distinct().join(values, "metric", "left")
     v = F.col("value")
     out = out.select("metric", "value", "target",
                      F.coalesce(v.isNotNull() & ~F.isnan(v) & (v >= F.col("target")), F.lit(False)).alias("passed"))
@@ -285,6 +317,17 @@ def evaluate_holdout(spark: SparkSession, tables: str, *, fail: bool = False) ->
     spark.createDataFrame([(pipeline.version, "holdout", k, None if x is None else float(x), now) for k, x in row.items()],
                           "run_id string, split string, metric string, value double, logged_at timestamp") \
         .write.mode("append").parquet(f"{registry}/run_metrics")
+    return out
+
+
+def evaluate_holdout(spark: SparkSession, tables: str, *, settings: model.TreeSettings | None = None,
+                     fail: bool = False) -> DataFrame:
+    """Evaluate stage: test metrics of the saved card pipeline at its threshold against the card targets.
+
+    With ``fail`` the job raises when any target is missed.
+    """
+    folder, pipeline = card_model(spark, tables, settings)
+    out = gate_holdout(spark, tables, folder, pipeline, CARD)
     if fail and out.filter(~F.col("passed")).limit(1).count():
         raise GateFailed("holdout metrics missed their targets")
     return out

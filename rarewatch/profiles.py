@@ -14,6 +14,7 @@ class Profile:
     non_negative: features that must not be below 0.
     label: the 0/1 target column.
     key: the row id column, never checked and never a feature.
+    time: the column that orders rows in time, if there is one.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Profile:
     non_negative: tuple[str, ...] = ()
     label: str = "Class"
     key: str = "txn_id"
+    time: str | None = None
     min_rows: int = 0
     rate_bounds: tuple[float, float] = (0.0, 1.0)
     min_recall: float = 0.85
@@ -43,6 +45,7 @@ CARD = Profile(
     scaled=("Time", "Amount"),
     non_negative=("Time", "Amount"),
     key="txn_id",
+    time="Time",
     min_rows=200_000,
     rate_bounds=(0.0005, 0.05),
 )
