@@ -47,6 +47,7 @@ def running_totals(
     descending: bool = False,
     carry_next: Sequence[str] = (),
     rows_per_bucket: int | None = None,
+    written: bool = False,
 ) -> DataFrame:
     """Inclusive running sums within ``keys`` in the given order.
 
@@ -55,13 +56,15 @@ def running_totals(
     ``"min"``, column) for a running maximum or minimum that ignores nulls.
     For each name in ``carry_next`` a column
     ``next_<name>`` holds that column's value on the following row of the same
-    key (null on the last row).
+    key (null on the last row). ``written`` says that ``df`` comes straight from
+    files, as after a checkpoint, and need not be cached to be read twice.
     """
     keys = list(keys)
     order_cols = [order] if isinstance(order, str) else list(order)
     first = order_cols[0]
     rpb = rows_per_bucket or ROWS_PER_BUCKET
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not written:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.count()
     n_buckets = max(1, math.ceil(n / rpb))
     if n_buckets > 1:
