@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rarewatch.llm.common import arrow_rows
+from rarewatch.llm.common import arrow_rows, stored
 from rarewatch.session import ship_package
 from rarewatch.sources.tables import load
 
@@ -41,11 +41,19 @@ def quantised(table: DataFrame, vector: str, scale: int) -> DataFrame:
                     F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("x")))
 
 
+def numbered(vectors: DataFrame) -> DataFrame:
+    """``vectors`` in the order of ``vec_id`` with a number in ``_row`` that tells rows with the same id apart; written."""
+    ordered = vectors.repartitionByRange("vec_id").sortWithinPartitions("vec_id", "x")
+    return stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-vectors")
+
+
 def _packed(rows: DataFrame, size: int) -> DataFrame:
     """Rows of neighbouring ids packed into matrices of at most ``size`` vectors of one length."""
+    key = "_row" if "_row" in rows.columns else "vec_id"
+
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, vectors = batch.column(0).to_numpy(), batch.column(1)
+            ids, keys, vectors = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
             lengths = vectors.value_lengths().to_numpy()
             values = vectors.flatten().to_numpy()
             first = np.cumsum(lengths) - lengths
@@ -54,15 +62,16 @@ def _packed(rows: DataFrame, size: int) -> DataFrame:
                 matrix = values[first[own][:, None] + np.arange(dim)]
                 for k in range(0, len(own), size):
                     part = slice(k, k + size)
-                    yield arrow_rows(["dim", "ids", "matrix"], [pa.int32(), pa.binary(), pa.binary()],
-                                     [[dim], [ids[own[part]].tobytes()], [matrix[part].tobytes()]])
+                    yield arrow_rows(["dim", "ids", "keys", "matrix"], [pa.int32(), *[pa.binary()] * 3],
+                                     [[dim], [ids[own[part]].tobytes()], [keys[own[part]].tobytes()],
+                                      [matrix[part].tobytes()]])
 
-    return (rows.repartitionByRange("vec_id").sortWithinPartitions("vec_id")
-            .mapInArrow(pack, "dim int, ids binary, matrix binary"))
+    return (rows.select("vec_id", F.col(key).alias("_key"), "x").repartitionByRange("vec_id")
+            .sortWithinPartitions("vec_id", "_key").mapInArrow(pack, "dim int, ids binary, keys binary, matrix binary"))
 
 
-def _matrix(ids: bytes, matrix: bytes, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids, dtype=np.int64), np.frombuffer(matrix, dtype=np.int64).reshape(-1, dim)
+def _longs(values: bytes) -> np.ndarray:
+    return np.frombuffer(values, dtype=np.int64)
 
 
 def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -106,29 +115,36 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     Both tables have ``vec_id`` and a whole-number array ``x``. A query's own row is left out; ties
     go to the smaller ``vec_id``; vectors of another length are not comparable and never match;
     fewer candidates than ``k`` are all returned. Empty tables give no rows.
+
+    If rows repeat an id, take both tables from ``numbered`` vectors: then every query row has its own
+    ``k`` results, and other rows with its id are candidates. Otherwise ids must be unique.
     """
     ship_package(vectors.sparkSession)
-    salts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = _packed(vectors, CHUNK).withColumn("salt", F.pmod(F.hash("ids"), F.lit(salts)))
-    groups = (_packed(queries, GROUP).withColumnsRenamed({"ids": "query_ids", "matrix": "queries"})
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(1, min(partitions, -(-vectors.count() // CHUNK)))
+    chunks = _packed(vectors, CHUNK).withColumn("salt", F.pmod(F.hash("keys"), F.lit(salts)))
+    groups = (_packed(queries, GROUP).withColumnsRenamed({"ids": "query_ids", "keys": "query_keys", "matrix": "queries"})
               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                dim, query_ids, query_matrix, ids, matrix = batch.slice(at, 1).to_pylist()[0].values()
-                names, rows = _matrix(ids, matrix, dim)
-                blocks = [(names[b:b + BLOCK], rows[b:b + BLOCK]) for b in range(0, len(names), BLOCK)]
-                found = best_in_blocks(*_matrix(query_ids, query_matrix, dim), blocks, k)
-                yield arrow_rows(["query_id", "vec_id", "score"], [pa.int64()] * 3, list(found))
-
-    found = (groups.join(chunks, ["dim", "salt"]).select("dim", "query_ids", "queries", "ids", "matrix")
-             .mapInArrow(search, "query_id long, vec_id long, score long"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+                row = batch.slice(at, 1).to_pylist()[0]
+                ids, keys, query_ids, query_keys = (_longs(row[c]) for c in ("ids", "keys", "query_ids", "query_keys"))
+                vectors, queries = (_longs(row[c]).reshape(-1, row["dim"]) for c in ("matrix", "queries"))
+                blocks = [(keys[b:b + BLOCK], vectors[b:b + BLOCK]) for b in range(0, len(keys), BLOCK)]
+                asked, found, scores = best_in_blocks(query_keys, queries, blocks, k)
+                # Keys rise with ids in a chunk and in a group, so both lead back to the ids.
+                yield arrow_rows(["query_id", "query_key", "vec_id", "score"], [pa.int64()] * 4,
+                                 [query_ids[np.searchsorted(query_keys, asked)], asked, ids[np.searchsorted(keys, found)], scores])
+
+    found = (groups.join(chunks, ["dim", "salt"]).drop("salt")
+             .mapInArrow(search, "query_id long, query_key long, vec_id long, score long"))
+    rank = F.row_number().over(Window.partitionBy("query_key").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five embeddings with the highest inner product for every fiftieth one."""
-    vectors = quantised(load(spark, tables_dir, "embeddings"), "embedding", scale=256)
+    vectors = numbered(quantised(load(spark, tables_dir, "embeddings"), "embedding", scale=256))
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rarewatch.llm import vector_search
-from rarewatch.llm.vector_search import best_in_blocks, quantised, top_inner_products
+from rarewatch.llm.vector_search import best_in_blocks, numbered, quantised, top_inner_products
 
 
 def brute(vectors, queries, k):
@@ -44,3 +44,12 @@ def test_blocks_with_ties_and_large_values(size):
     own = sorted((int(q), int(i), int(s)) for q, i, s in zip(*found))
     expected = brute({i: v.tolist() for i, v in enumerate(vectors)}, range(60), 4)
     assert own == sorted((q, i, s) for q, _, i, s in expected)
+
+
+def test_rows_that_repeat_an_id(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CHUNK", 3)
+    table = spark.createDataFrame([(0, [1]), (0, [1]), (0, [9]), *[(i, [i]) for i in range(1, 8)], (7, [7])], "vec_id long, x array<long>")
+    rows = numbered(table)
+    found = top_inner_products(rows, rows.where("vec_id = 0"), 4).collect()
+    twice = [(0, 1, 0, 9), (0, 2, 7, 7), (0, 3, 7, 7), (0, 4, 6, 6)]
+    assert sorted(map(tuple, found)) == sorted([*twice, *twice, (0, 1, 7, 63), (0, 2, 7, 63), (0, 3, 6, 54), (0, 4, 5, 45)])
