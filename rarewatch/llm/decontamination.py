@@ -6,9 +6,9 @@ look for: the join's necessary prefix. Where a document has that shingle, the wi
 fixed by the shingle's position in it; the window must fit into the document, and its words are
 then compared exactly.
 
-The benchmark is a stated query set. It is joined in blocks of at most ``BLOCK_WINDOWS`` windows,
-each sent to all executors, so what is broadcast has a fixed bound and a larger benchmark means
-more passes, not more memory.
+The benchmark is a stated query set. Spark cuts it into distinct windows and deals these into blocks
+of about ``BLOCK_WINDOWS``, each sent to all executors in turn, so what is broadcast has a fixed
+bound, and a larger benchmark or a very long item means more passes, not more memory.
 """
 
 from __future__ import annotations
@@ -24,15 +24,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarewatch.llm.common import arrow_rows, id_and_text, stored, text_batches
+from rarewatch.llm.common import ROWS_PER_BATCH, arrow_rows, id_and_text, stored, text_batches
 from rarewatch.sources.tables import load
 
 #: Windows that one pass over the documents looks for (about 100 MB of words at most).
 BLOCK_WINDOWS = 200_000
 #: Words in the shingles that windows are looked up by.
 SHINGLE = 3
-#: Distinct words that one worker remembers before it starts afresh.
-MAX_WORDS = 200_000
+#: Text is hashed in pieces of about this many bytes.
+PIECE = 1 << 20
 #: Lower-case A-Z and turn every other ASCII character but digits and letters into a space.
 WORD_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
                    for b in range(256))
@@ -43,26 +43,47 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().translate(WORD_BYTES).split()
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-@functools.cache
-def _worker_hashes() -> _WordHashes:
-    return _WordHashes()
-
-
-def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """A 64-bit hash for each run of ``size`` words."""
-    known = _worker_hashes()
-    if len(known) > MAX_WORDS:
-        known.clear()
-    return _joined_hashes(np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words)), size)
-
-
-def _joined_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+#: A random factor per byte (none for the space) and per place in a word; places beyond the last share one.
+BYTE_FACTORS, PLACE_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
+BYTE_FACTORS[0x20] = 0
+
+
+class Words:
+    """The words of a text by their places in it, each with a 64-bit hash; equal words have equal hashes."""
+
+    def __init__(self, text: str):
+        self.data = text.encode().translate(WORD_BYTES)
+        starts, ends, hashes, first = [], [], [], 0
+        while first < len(self.data):
+            last = self.data.find(b" ", first + PIECE)
+            last = len(self.data) if last < 0 else last
+            part = np.frombuffer(self.data, dtype=np.uint8, count=last - first, offset=first)
+            inside = np.zeros(len(part) + 2, dtype=bool)
+            np.not_equal(part, 0x20, out=inside[1:-1])
+            edges = np.flatnonzero(inside[1:] != inside[:-1])
+            if len(edges):
+                own = edges[::2]
+                places = np.arange(own[0], len(part)) - np.repeat(own, np.diff(own, append=len(part)))
+                values = BYTE_FACTORS[part[own[0]:]] * PLACE_FACTORS[np.minimum(places, 255)]
+                starts.append(own + first)
+                ends.append(edges[1::2] + first)
+                hashes.append(np.add.reduceat(values, own - own[0]))
+            first = last
+        empty = [np.zeros(0, dtype=np.int64)]
+        self.starts, self.ends = np.concatenate(starts or empty), np.concatenate(ends or empty)
+        self.hashes = np.concatenate(hashes or empty).astype(np.uint64, copy=False)
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def run(self, first: int, count: int) -> tuple[bytes, ...]:
+        """The words from ``first`` on."""
+        places = slice(first, first + count)
+        return tuple(self.data[a:b] for a, b in zip(self.starts[places].tolist(), self.ends[places].tolist(), strict=True))
+
+
+def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash for each run of ``size`` words, from the hashes of the words."""
     n = max(0, len(hashes) - size + 1)
     out = np.full(n, size, dtype=np.uint64)
     for k in range(size):
@@ -74,18 +95,18 @@ def _joined_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 class Windows:
     """A block of benchmark windows with the items that hold them, looked up by their rarest shingle."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
-        holders: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
-        for item, text in items:
-            words = words_of(text)
-            for first in range(max(1, len(words) - window + 1) if words else 0):
-                holders[tuple(words[first:first + window])].add(item)
-        self.windows = list(holders)
-        self.items = [sorted(holders[w]) for w in self.windows]
-        self.shingles = [shingle_hashes(list(w), min(SHINGLE, len(w))).tolist() for w in self.windows]
-        self.sizes = sorted({min(SHINGLE, len(w)) for w in self.windows})
-        self.keys = np.unique(np.array([h for s in self.shingles for h in s], dtype=np.uint64))
-        self.by_prefix: dict[int, list[tuple[int, int]]] = {}
+    def __init__(self, held: list[tuple[str, list[str]]]):
+        texts = [Words(window) for window, _ in held]
+        self.windows = [w.run(0, len(w)) for w in texts]
+        self.items = [sorted(items) for _, items in held]
+        self.shingles = [shingle_hashes(w.hashes, min(SHINGLE, len(w))).tolist() for w in texts]
+        self.sizes = sorted({min(SHINGLE, len(w)) for w in texts})
+        self.set_keys({h for s in self.shingles for h in s})
+
+    def set_keys(self, keys: Iterable[int]) -> None:
+        self.keys = np.array(sorted(keys), dtype=np.uint64)
+        self.some = np.zeros(1 << 16, dtype=bool)  # a first look at 16 bits of a hash rules most out
+        self.some[self.keys & np.uint64(0xFFFF)] = True
 
     def order(self, counts: dict[int, int]) -> None:
         """Choose each window's prefix: its shingle with the smallest corpus count."""
@@ -94,22 +115,24 @@ class Windows:
             _, at = min((counts.get(h, 0), at) for at, h in enumerate(shingles))
             by_prefix[shingles[at]].append((k, at))
         self.by_prefix = dict(by_prefix)
-        self.keys = np.array(sorted(by_prefix), dtype=np.uint64)
+        self.set_keys(by_prefix)
 
     def found(self, hashes: np.ndarray) -> np.ndarray:
         """Positions in ``hashes`` that hold one of the block's keys."""
-        if not len(self.keys):
-            return np.zeros(0, dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.flatnonzero(self.keys[at] == hashes)
+        maybe = np.flatnonzero(self.some[hashes & np.uint64(0xFFFF)])
+        if not len(maybe):
+            return maybe
+        at = np.minimum(np.searchsorted(self.keys, hashes[maybe]), len(self.keys) - 1)
+        return maybe[self.keys[at] == hashes[maybe]]
 
-    def occurrences(self, words: list[bytes], hashes: dict[int, np.ndarray]) -> Iterator[tuple[int, int]]:
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int]]:
         """``(window, first word)`` of every place where a window occurs in ``words``."""
-        for all_hashes in hashes.values():
-            for position in self.found(all_hashes).tolist():
-                for k, at in self.by_prefix[int(all_hashes[position])]:
+        for size in self.sizes:
+            hashes = shingle_hashes(words.hashes, size)
+            for position in self.found(hashes).tolist():
+                for k, at in self.by_prefix[int(hashes[position])]:
                     window, first = self.windows[k], position - at
-                    if 0 <= first <= len(words) - len(window) and tuple(words[first:first + len(window)]) == window:
+                    if 0 <= first <= len(words) - len(window) and words.run(first, len(window)) == window:
                         yield k, first
 
 
@@ -122,9 +145,9 @@ def _corpus_counts(docs: DataFrame, block: Windows) -> dict[int, int]:
         total = np.zeros(len(block.keys), dtype=np.int64)
         for _, texts in text_batches(batches):
             for text in texts:
-                words = words_of(text)
+                words = Words(text)
                 for size in block.sizes:
-                    hashes = shingle_hashes(words, size)
+                    hashes = shingle_hashes(words.hashes, size)
                     total += np.bincount(np.searchsorted(block.keys, hashes[block.found(hashes)]), minlength=len(total))
         some = np.flatnonzero(total)
         yield arrow_rows(["shingle", "n"], [pa.int64()] * 2, [block.keys[some].view(np.int64), total[some]])
@@ -144,11 +167,10 @@ def _hits(docs: DataFrame, block: Windows) -> DataFrame:
         for doc_ids, texts in text_batches(batches):
             rows = []
             for doc_id, text in zip(doc_ids, texts, strict=True):
-                words = words_of(text)
-                hashes = {size: shingle_hashes(words, size) for size in block.sizes}
+                words = Words(text)
                 items: set[str] = set()
                 edges = np.zeros(len(words) + 1, dtype=np.int64)
-                for k, first in block.occurrences(words, hashes):
+                for k, first in block.occurrences(words):
                     items.update(block.items[k])
                     edges[first] += 1
                     edges[first + len(block.windows[k])] -= 1
@@ -162,30 +184,35 @@ def _hits(docs: DataFrame, block: Windows) -> DataFrame:
                                  "items array<string>")
 
 
-def _item_blocks(benchmark: DataFrame, window: int) -> Iterator[list[tuple[str, str]]]:
-    """Items in blocks of at most ``BLOCK_WINDOWS`` windows, read one partition at a time."""
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
-    block, held = [], 0
-    for item, text in rows.toLocalIterator():
-        block.append((item, text))
-        held += max(1, len(words_of(text)) - window + 1)
-        if held >= BLOCK_WINDOWS:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
+def _window_blocks(benchmark: DataFrame, window: int) -> Iterator[list[tuple[str, list[str]]]]:
+    """The distinct windows of all items, each with the ids of its items, in blocks of about ``BLOCK_WINDOWS``."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words = words_of(text)
+                starts = range(max(1, len(words) - window + 1) if words else 0)
+                for first in range(0, len(starts), ROWS_PER_BATCH):
+                    found = [b" ".join(words[k:k + window]).decode() for k in starts[first:first + ROWS_PER_BATCH]]
+                    yield arrow_rows(["item_id", "window"], [pa.string()] * 2, [[item] * len(found), found])
+
+    rows = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    held = stored(rows.mapInArrow(cut, "item_id string, window string").groupBy("window").agg(
+        F.collect_set("item_id").alias("items")), "benchmark-windows")
+    blocks = -(-held.count() // BLOCK_WINDOWS)
+    for block in range(blocks):
+        yield [(r.window, r["items"]) for r in held.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).collect()]
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """Per document: ``n_words``, ``hits`` (``(first, end)`` runs of words inside benchmark windows) and ``items``.
 
     Null and empty texts have no words and no hits; so have all documents if the benchmark is
-    empty. Items without words and null items never occur. Repeated items all count.
+    empty. Items without words never occur. Words that an item without an id covers are hit, but no item is named.
     """
     docs = id_and_text(docs)
     parts = []
-    for items in _item_blocks(benchmark, window):
-        block = Windows(items, window)
+    for held in _window_blocks(benchmark, window):
+        block = Windows(held)
         block.order(_corpus_counts(docs, block))
         parts.append(_hits(docs, block))
     if len(parts) > 1:
@@ -196,7 +223,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> D
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), F.count("*").alias("n"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.floor(F.col("n") / len(parts))))))
     else:
-        found = parts[0] if parts else _hits(docs, Windows([], window))
+        found = parts[0] if parts else _hits(docs, Windows([]))
     return found.select("doc_id", "n_words", F.array_sort(F.arrays_zip("starts", "ends")).alias("hits"), "items")
 
 

@@ -5,7 +5,7 @@ import random
 import re
 
 from rarewatch.llm import decontamination
-from rarewatch.llm.decontamination import contamination, words_of
+from rarewatch.llm.decontamination import Words, contamination, words_of
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -23,7 +23,7 @@ def brute(text, items, window):
             for at in range(len(words) - len(part) + 1):
                 if words[at:at + len(part)] == part:
                     hit.update(range(at, at + len(part)))
-                    held.add(str(item))
+                    held.update([] if item is None else [str(item)])
     digest = hashlib.sha256(",".join(sorted(held)).encode()).hexdigest()
     return len(words), len(hit), len(held), digest, len(hit) > 0 and 20 * len(hit) >= len(words)
 
@@ -32,11 +32,11 @@ def test_equals_plain_search(spark, documents, odd_texts, monkeypatch):
     rng = random.Random(1)
     say = lambda n: " ".join(rng.choice("The of AND to été in-it 42 x".split()) for _ in range(n))
     items = [(i, say(rng.choice((1, 2, 3, 5, 14, 30)))) for i in range(12)]
-    items += [(12, items[4][1]), (13, None), (14, "..."), (2, items[3][1]), (None, "x")]
+    items += [(12, items[4][1]), (13, None), (14, "..."), (2, items[3][1]), (None, "x"), (None, "été 42 in-it")]
     texts = [*odd_texts, *(say(rng.randrange(60)) for _ in range(40))]
     texts += [say(20) + ". " + items[rng.randrange(12)][1].upper() + "\n" + say(rng.choice((5, 900))) for _ in range(30)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    expected = {i: brute(t, [x for x in items if x[0] is not None], 13) for i, t in enumerate(texts)}
+    expected = {i: brute(t, items, 13) for i, t in enumerate(texts)}
     found = {r[0]: tuple(r)[1:] for r in contamination(documents(texts), benchmark).collect()}
     assert found == expected
     assert any(v[4] for v in expected.values()) and not all(v[4] for v in expected.values())
@@ -56,3 +56,11 @@ def test_empty_tables(spark, documents):
 def test_words_split_as_the_pattern_does():
     text = "".join(map(chr, [*range(1, 0x250), 0x3000, 0x1F600]))
     assert [w.decode() for w in words_of(text)] == plain_words(text)
+
+
+def test_word_places_and_hashes(monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE", 7)
+    for text in ("", " ", "one", " one two", "one, two; one " * 9, "x" * 600 + " " + "x" * 600 + " y", "é ü é"):
+        words = Words(text)
+        assert list(words.run(0, len(words))) == words_of(text)
+        assert len(set(words.hashes.tolist())) == len(set(words_of(text)))
