@@ -10,6 +10,8 @@ from tokenizers import Tokenizer
 
 #: Distinct words remembered by one worker before it starts afresh (about 150 bytes each).
 MAX_WORDS = 1_000_000
+#: New words that the library gets in one string; longer strings take it more time a word.
+WORDS_A_CALL = 64
 
 
 class TextEncoder:
@@ -54,12 +56,13 @@ class TextEncoder:
         self.words.update(dict.fromkeys(odd))
         new = [w for w in new if w and not w[0].isspace()]
         if new:
-            ids = np.frombuffer(self.whole([" " + " ".join(new)])[0], dtype="<u4")
+            found = b"".join(self.whole([" " + " ".join(new[k:k + WORDS_A_CALL]) for k in range(0, len(new), WORDS_A_CALL)]))
+            ids = np.frombuffer(found, dtype="<u4")
             ends = np.cumsum(self.n_bytes[ids])
-            cuts = np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in new]), side="right")
+            cuts = 4 * np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in new]), side="right")
             first = 0
             for word, cut in zip(new, cuts.tolist(), strict=True):
-                self.words[word] = ids[first:cut].tobytes()
+                self.words[word] = found[first:cut]
                 first = cut
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

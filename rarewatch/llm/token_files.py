@@ -30,17 +30,25 @@ from rarewatch.sources.tables import load
 BLOCK_IDS = 1 << 20
 BLOCKS = ("part int, first long, doc_ids array<long>, lengths array<long>, id_of_rank binary, control binary, "
           "data binary")
+#: Vocabularies up to this size are counted in a table, without sorting the ids.
+COUNTED_IDS = 1 << 22
 #: Data bytes of the four ids that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``(id_of_rank, control, data)`` of an array of unsigned 32-bit ids."""
-    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if int(ids.max(initial=0)) < COUNTED_IDS:
+        counts = np.bincount(ids)
+        values = np.flatnonzero(counts)
+        own = ids
+        counts = counts[values]
+    else:
+        values, own, counts = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), dtype="<u4")
-    rank[order] = np.arange(len(order), dtype="<u4")
-    ranks = rank[inverse]
+    rank = np.empty(int(own.max(initial=0)) + 1, dtype="<u4")
+    rank[values[order] if own is ids else order] = np.arange(len(order), dtype="<u4")
+    ranks = rank[own]
     extra = ((ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)).astype(np.uint8)
     codes = np.zeros(-(-len(ids) // 4) * 4, dtype=np.uint8)
     codes[: len(ids)] = extra
