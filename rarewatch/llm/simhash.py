@@ -119,7 +119,10 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """
     prints = stored(fingerprints(docs, shingle), "simhash-fingerprints")
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    linked = stored(link_fingerprints(distinct.select("bits"), max_bits), "simhash-components")
+    # Every fingerprint becomes many rows when neighbours are looked up, so these few bytes are dealt out to all tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    linked = stored(link_fingerprints(stored(distinct.select("bits").repartition(tasks, "bits"), "simhash-distinct"), max_bits),
+                    "simhash-components")
     names = (linked.join(distinct, "bits").groupBy("component").agg(F.min("first_id").alias("component_id")))
     of_print = linked.join(names, "component").select("bits", "component_id")
     return prints.join(of_print, "bits").select(
