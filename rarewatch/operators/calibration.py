@@ -1,31 +1,26 @@
 """Isotonic calibration: a least-squares non-decreasing map from score to label frequency.
 
-Fitting runs pool-adjacent-violators (PAVA) in two levels. Rows are first counted
-per (group, distinct score); the distinct scores are cut into score buckets and
-PAVA runs per (group, bucket) in parallel. Pooling the solved blocks of adjacent
-pieces gives the same solution as pooling the raw points, so a second PAVA per
-group only sees blocks. With 0/1 labels every block after the first holds a
-positive row, so a group has at most (positives + 1) blocks. Applying the map
+Fitting runs pool-adjacent-violators (PAVA) in rounds. Rows are first counted per (group, distinct
+score). Each round cuts a group's blocks, in order, into runs of bounded length and pools every run
+in a task of its own; the cuts move by half a run from round to round, so blocks on both sides of a
+cut meet next time. Pooling neighbours that violate the order gives the same solution in any
+sequence, so the fit is done when no neighbours do. No task ever holds more than one run. Applying the map
 interpolates linearly between the knots around each score, holds the end values
 and clips to [0, 1].
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rarewatch.functions.columns import join_on
-from rarewatch.session import ship_package
 from rarewatch.operators.ordered import ROWS_PER_BUCKET, running_totals
+from rarewatch.session import checkpointed, ship_package
 
 
 def pava_blocks(wy: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,29 +40,12 @@ def pava_blocks(wy: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.asarray(starts, dtype=np.int64), np.asarray(sy), np.asarray(sw)
 
 
-def _level_one(keys: Sequence[str], score: str):
+def _pool(keys: Sequence[str]):
+    """Pool one run of blocks; the group's key columns and the run's number come first."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(score, kind="mergesort").reset_index(drop=True)
-        starts, sy, sw = pava_blocks(pdf["wy"].to_numpy(), pdf["w"].to_numpy())
-        block = np.zeros(len(pdf), dtype=np.int64)
-        block[starts] = 1
-        block = np.cumsum(block) - 1
-        pdf["block_lo"] = pdf[score].to_numpy()[starts][block]
-        pdf["block_wy"] = sy[block]
-        pdf["block_w"] = sw[block]
-        return pdf[[*keys, score, "rows", "block_lo", "block_wy", "block_w"]]
-    return run
-
-
-def _level_two(keys: Sequence[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("block_lo", kind="mergesort").reset_index(drop=True)
-        starts, sy, sw = pava_blocks(pdf["block_wy"].to_numpy(), pdf["block_w"].to_numpy())
-        block = np.zeros(len(pdf), dtype=np.int64)
-        block[starts] = 1
-        block = np.cumsum(block) - 1
-        pdf["fitted"] = (sy / sw)[block]
-        return pdf[[*keys, "block_lo", "fitted"]]
+        pdf = pdf.sort_values("lo", kind="mergesort").reset_index(drop=True)
+        starts, wy, w = pava_blocks(pdf["wy"].to_numpy(), pdf["w"].to_numpy())
+        return pdf.loc[starts, [*keys, "lo"]].assign(wy=wy, w=w)
     return run
 
 
@@ -76,35 +54,40 @@ def isotonic_fit(scored: DataFrame, keys: Sequence[str], score: str = "score", l
     """Knots per group: keys, score, fitted, rows (rows at that score; duplicates add weight)."""
     ship_package(scored.sparkSession)
     keys = list(keys)
-    steps = (scored.filter(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isNotNull())
-             .groupBy(*keys, score)
-             .agg(F.count("*").alias("rows"), F.sum(F.col(label).cast("double")).alias("wy"))
-             .withColumn("w", F.col("rows").cast("double"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    n = steps.count()
-    n_buckets = max(1, math.ceil(n / (rows_per_bucket or ROWS_PER_BUCKET)))
-    if n_buckets > 1:
-        qs = steps.approxQuantile(score, [i / n_buckets for i in range(1, n_buckets)], 1.0 / (4 * n_buckets))
-        inner = sorted({q for q in qs if q == q and abs(q) != float("inf")})
-        steps_b = Bucketizer(splits=[-float("inf"), *inner, float("inf")], inputCol="__s", outputCol="__bk",
-                             handleInvalid="keep").transform(steps.withColumn("__s", F.col(score).cast("double")))
-        steps_b = steps_b.drop("__s")
-    else:
-        steps_b = steps.withColumn("__bk", F.lit(0.0))
-    fields = [f for f in steps.schema.fields if f.name in keys]
-    key_fields = [next(f for f in fields if f.name == k) for k in keys]
-    score_type = steps.schema[score].dataType
-    one_schema = T.StructType([*key_fields, T.StructField(score, score_type), T.StructField("rows", T.LongType()),
-                               T.StructField("block_lo", score_type), T.StructField("block_wy", T.DoubleType()),
-                               T.StructField("block_w", T.DoubleType())])
-    level1 = steps_b.groupBy(*keys, "__bk").applyInPandas(_level_one(keys, score), one_schema)
-    level1 = level1.persist(StorageLevel.MEMORY_AND_DISK)
-    blocks = level1.select(*keys, "block_lo", "block_wy", "block_w").distinct()
-    two_schema = T.StructType([*key_fields, T.StructField("block_lo", score_type),
-                               T.StructField("fitted", T.DoubleType())])
-    level2 = blocks.groupBy(*keys).applyInPandas(_level_two(keys), two_schema)
-    out = join_on(level1.select(*keys, score, "rows", "block_lo"), level2, [*keys, "block_lo"])
-    return out.select(*keys, F.col(score).cast("double").alias("score"), "fitted", "rows")
+    most = max(2, rows_per_bucket or ROWS_PER_BUCKET)
+    steps = checkpointed(scored.filter(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isNotNull())
+                         .groupBy(*keys, F.col(score).cast("double").alias("lo"))
+                         .agg(F.count("*").alias("rows"), F.sum(F.col(label).cast("double")).alias("wy")))
+    blocks = steps.select(*keys, "lo", "wy", F.col("rows").cast("double").alias("w"))
+    shift = 0
+    while True:
+        whole = blocks.count() <= most
+        if whole:
+            runs = blocks.withColumn("run", F.lit(0).cast("long"))
+        else:
+            placed = running_totals(blocks.withColumn("one", F.lit(1)), keys, "lo", {"place": "one"},
+                                    rows_per_bucket=rows_per_bucket, written=True)
+            runs = placed.withColumn("run", F.floor((F.col("place") - 1 + shift) / most))
+        blocks = checkpointed(runs.select(*blocks.columns, "run").groupBy(*keys, "run").applyInPandas(_pool(keys), blocks.schema))
+        if whole:
+            break
+        pairs = running_totals(blocks, keys, "lo", {"__w": "w"}, carry_next=["wy", "w"], rows_per_bucket=rows_per_bucket,
+                               written=True)
+        if pairs.where(F.col("wy") * F.col("next_w") >= F.col("next_wy") * F.col("w")).limit(1).count() == 0:
+            break
+        shift = most // 2 - shift
+    # Fitted values rise with the score, so a score's value is the largest of the blocks that begin at or below it.
+    fits = blocks.select(*keys, "lo", F.lit(0).alias("side"), (F.col("wy") / F.col("w")).alias("fit"), F.lit(None).cast("long").alias("rows"))
+    asked = steps.select(*keys, "lo", F.lit(1).alias("side"), F.lit(None).cast("double").alias("fit"), "rows")
+    out = running_totals(checkpointed(fits.unionByName(asked)), keys, ["lo", "side"], {"fitted": ("max", "fit")},
+                         rows_per_bucket=rows_per_bucket, written=True)
+    return out.where("side = 1").select(*keys, F.col("lo").alias("score"), "fitted", "rows")
+
+
+def flat_ends(knots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The knots at both ends of every flat piece of the map; those between them add nothing to it."""
+    ends = knots.groupBy(*keys, "fitted").agg(F.array_distinct(F.array(F.min("score"), F.max("score"))).alias("s"))
+    return ends.select(*keys, F.explode("s").alias("score"), "fitted")
 
 
 def isotonic_apply(rows: DataFrame, knots: DataFrame, keys: Sequence[str], score: str = "score", *,

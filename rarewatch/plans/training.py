@@ -103,7 +103,7 @@ def fit_pipeline(prepared: DataFrame, profile: Profile, scaler, settings: model.
     knots: list = []
     if calibrate == "isotonic":
         k = calibration.isotonic_fit(val_scores.withColumn(RUN, F.lit(0)), [RUN])
-        knots = [(r["score"], r["fitted"]) for r in k.collect()]
+        knots = [(r["score"], r["fitted"]) for r in calibration.flat_ends(k, [RUN]).collect()]
         val_scores = checkpointed(model.apply_knots(val_scores, "score", knots, "__cal").drop("score")
                                   .withColumnRenamed("__cal", "score"))
     t = choose_threshold(val_scores, strategy, min_recall=profile.min_recall if min_recall is None else min_recall)

@@ -57,6 +57,16 @@ def test_literal_knots_equal_table_calibration(spark):
     assert a == pytest.approx(b) and b[0.25] == pytest.approx(0.125) and b[0.0] == 0.0 and b[0.95] == 1.0
 
 
+def test_ends_of_flat_pieces_give_the_same_map(spark):
+    scored = spark.createDataFrame([("r", i / 40, int(i * 7 % 11 < i / 5)) for i in range(41)], "run_id string, score double, label int")
+    knots = calibration.isotonic_fit(scored, ["run_id"])
+    ends = calibration.flat_ends(knots, ["run_id"])
+    assert ends.count() < knots.count() == 41
+    rows = spark.createDataFrame([("r", i / 97) for i in range(-5, 110)], "run_id string, score double")
+    full, short = ({r.score: r.calibrated for r in calibration.isotonic_apply(rows, k, ["run_id"]).collect()} for k in (knots, ends))
+    assert full == pytest.approx(short, abs=1e-12)
+
+
 def test_prepare_stage_sizes(spark, fitted):
     _, prep, _ = fitted
     t = prep.table
