@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from rarewatch.functions.columns import text_to_double
 from rarewatch.operators import validate
@@ -141,6 +142,45 @@ def ingest_chain_transactions(spark: SparkSession, tables: str, *, out_dir: str
     return written
 
 
+class DeliveryMissing(RuntimeError):
+    """A table that should have been delivered has no rows or no files."""
+
+
+def _delivered(read, name: str, path: str) -> DataFrame:
+    try:
+        df = read(path)
+        if df.columns and df.limit(1).count():
+            return df
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    raise DeliveryMissing(f"{name}: nothing delivered at {path}")
+
+
+def ingest_chain_csv(spark: SparkSession, features_path: str, classes_path: str, *, out_dir: str | None = None,
+                     enforce: bool = False) -> DataFrame:
+    """Acquire stage for chain data as delivered: one labelled CSV table with a header, written and read back.
+
+    Features are CSV files without column names, in any folders below ``features_path``; their columns are
+    txId, time_step and then f1 to fN. Classes are a CSV table with a header. The job fails when either has
+    no rows, and with ``enforce`` when the written table is below the row floor.
+    """
+    raw = _delivered(lambda p: csv.read_positional_csv(spark, p), "features", features_path)
+    classes = _delivered(lambda p: csv.read_text_csv(spark, p), "classes", classes_path)
+    names = raw.columns[2:]
+    features = csv.coerce_text(raw, names, ["time_step"], ["txId"]).select(*raw.columns)
+    out = out_dir or new_folder(spark, "chain-csv")
+    csv.write_csv(labelled_chain(features, classes), out)
+    text = csv.read_text_csv(spark, out)
+    table = csv.coerce_text(text, names, ["time_step", CHAIN.label], [CHAIN.key]).select(*text.columns)
+    report = ingest_report(table, CHAIN).first()
+    log.info("ingest chain CSV: rows=%d columns=%d positive_rate=%.6f", report["n_rows"], report["n_columns"],
+             report["positive_rate"])
+    if enforce and not report["ok"]:
+        raise RowFloorError(f"chain: {report['n_rows']} rows, below the floor of {CHAIN.min_rows}")
+    return table
+
+
 def encode_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Encoded chain classes: one row per labelled txId."""
     return encode_chain_labels(load(spark, tables, "chain_txn_classes"))

@@ -11,10 +11,13 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def load_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The Parquet files below ``path``, or None if nothing has been written there yet."""
+def load_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet files below ``path``, or None if nothing has been written there yet.
+
+    Without ``schema`` the files' own is taken.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
