@@ -129,6 +129,18 @@ def per_class_sample(df: DataFrame, label: str, key: str, fraction: float, *, se
     return df.withColumn(HASH, seeded_hash(key, seed, salt)).withColumn(out, flag).drop(HASH)
 
 
+def assign_folds(df: DataFrame, label: str, key: str, folds: int = 5, *, seed: int = 42, out: str = "fold") -> DataFrame:
+    """Adds ``out``, the row's fold from 0: within each class, seeded and of sizes that differ by at most 1."""
+    counts = {int(r[0]): int(r[1]) for r in df.groupBy(F.col(label).cast("int")).count().collect()}
+    ends = {c: [n * (i + 1) // folds for i in range(folds)] for c, n in counts.items()}
+    h = df.withColumn(HASH, seeded_hash(key, seed, 4))
+    wanted = {c: sorted({e for e in ends[c] if 0 < e < counts[c]}) for c in counts}
+    cuts = kth_keys(h.withColumn("__cls", F.col(label).cast("int")), "__cls", [HASH, key], wanted)
+    # A fold that ends at 0 holds no row of its class.
+    plan = {c: [*[(e, str(i)) for i, e in enumerate(ends[c][:-1]) if e > 0], (None, str(folds - 1))] for c in counts}
+    return h.withColumn(out, _cut_expr(label, [HASH, key], cuts, plan).cast("int")).drop(HASH)
+
+
 def fixed_sample(df: DataFrame, key: str, n: int = 500, *, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows, the first in seeded-hash order; no single task gathers them."""
     h = df.withColumn(HASH, seeded_hash(key, seed, 2))

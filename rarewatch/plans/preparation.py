@@ -112,6 +112,20 @@ class Prepared:
     out_dir: str | None
 
 
+def distinct_rows(df: DataFrame, profile: Profile) -> tuple[DataFrame, dict]:
+    """Valid rows, each distinct one once under its smallest key; and the report on what deduplication removed."""
+    cols = [profile.key, *profile.features, profile.label]
+    valid = df.select(*cols).filter(validate.valid_rows(profile)).withColumn(
+        profile.label, F.col(profile.label).cast("int"))
+    groups_in = valid.groupBy(*[F.col(f"`{c}`") for c in profile.columns])
+    deduped = groups_in.agg(F.min(profile.key).alias(profile.key), F.count("*").alias("__copies"))
+    deduped = checkpointed(deduped)
+    report = dedup_report(deduped.select(F.col("__copies").alias("copies")))
+    log.info("dedup %s: rows=%d kept=%d removed=%d share=%.6f", profile.name, report["rows"], report["kept"],
+             report["removed"], report["share"])
+    return deduped.select(*cols), report
+
+
 def split_rows(df: DataFrame, profile: Profile, *, method: str = "stratified", seed: int = 42, test: float = 0.15,
                val: float = 0.15) -> tuple[DataFrame, dict]:
     """Valid rows, each distinct one once, with ``split``; and the report on what deduplication removed.
@@ -124,16 +138,7 @@ def split_rows(df: DataFrame, profile: Profile, *, method: str = "stratified", s
     if method == "temporal" and (profile.time is None or profile.time not in df.columns):
         log.warning("split %s: no time column, so rows are split by class instead of by time", profile.name)
         method = "stratified"
-    cols = [profile.key, *profile.features, profile.label]
-    valid = df.select(*cols).filter(validate.valid_rows(profile)).withColumn(
-        profile.label, F.col(profile.label).cast("int"))
-    groups_in = valid.groupBy(*[F.col(f"`{c}`") for c in profile.columns])
-    deduped = groups_in.agg(F.min(profile.key).alias(profile.key), F.count("*").alias("__copies"))
-    deduped = checkpointed(deduped)
-    report = dedup_report(deduped.select(F.col("__copies").alias("copies")))
-    log.info("dedup %s: rows=%d kept=%d removed=%d share=%.6f", profile.name, report["rows"], report["kept"],
-             report["removed"], report["share"])
-    deduped = deduped.select(*cols)
+    deduped, report = distinct_rows(df, profile)
     if method == "temporal":
         return prepare.positional_split(deduped, [profile.time, profile.key], test=test, val=val), report
     return prepare.stratified_split(deduped, profile.label, profile.key, test=test, val=val, seed=seed), report
