@@ -69,19 +69,12 @@ def keyed_rate_limit(spark: SparkSession, tables: str, *, limit: int = 30, horiz
     return ratelimit.rate_limit(events, limit=limit, horizon_seconds=horizon_seconds)
 
 
-def first_deliveries(log: DataFrame) -> DataFrame:
-    """The earliest delivery of every request id; retries and copies drop out."""
-    others = [c for c in log.columns if c != "request_id"]
-    return log.groupBy("request_id").agg(F.min_by(F.struct(*others), "received_at").alias("first")).select(
-        "request_id", "first.*")
-
-
 def client_velocity_features(spark: SparkSession, tables: str) -> DataFrame:
     """Each valid record with its client's last hour and day: how many records, and their mean amount.
 
     Records count by the time they were sent, so late arrivals count too and later traffic never does.
     """
-    first = first_deliveries(load(spark, tables, "score_requests"))
+    first = rq.first_deliveries(load(spark, tables, "score_requests"))
     records = rq.parse_records(first, dedup=False).where(rq.is_valid()).select(
         "request_id", "record_index", "client_host", "sent_at", "Amount")
     return history.with_history(checkpointed(records), "client_host", "sent_at", "Amount").withColumnsRenamed(
