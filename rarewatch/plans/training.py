@@ -252,9 +252,9 @@ def predict_proba(spark: SparkSession, tables: str) -> DataFrame:
     return p.select(CARD.key, "probability")
 
 
-def feature_importance(spark: SparkSession, tables: str) -> DataFrame:
+def feature_importance(spark: SparkSession, tables: str, settings: model.TreeSettings | None = None) -> DataFrame:
     """Mean split gain per used feature of the fitted card trees, ranked."""
-    folder, _ = card_model(spark, tables)
+    folder, _ = card_model(spark, tables, settings)
     return explain.split_gain(spark, f"{folder}/pipeline/trees", CARD.features)
 
 
@@ -333,28 +333,40 @@ def evaluate_holdout(spark: SparkSession, tables: str, *, settings: model.TreeSe
     return out
 
 
-def _backtest(spark: SparkSession, tables: str, cutoff: int = 34) -> DataFrame:
-    """Chain test rows (step > cutoff) scored by trees fitted on the earlier steps, unscaled."""
-    lab = labelled_chain(load(spark, tables, "chain_txn_features"), load(spark, tables, "chain_txn_classes"))
-    lab = checkpointed(lab)
-    train = lab.filter(F.col("time_step") <= cutoff)
+def chain_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The labelled chain transactions, joined once; a missing feature is read as 0."""
+    rows = labelled_chain(load(spark, tables, "chain_txn_features"), load(spark, tables, "chain_txn_classes"))
+    return checkpointed(model.filled(rows, CHAIN.features))
+
+
+def chain_model(spark: SparkSession, tables: str, labelled: DataFrame, cutoff: int,
+                settings: model.TreeSettings) -> model.ScoringPipeline:
+    """The saved pipeline fitted on the unscaled rows of steps up to ``cutoff``, its threshold 0.5.
+
+    Positives weigh as much as negatives there.
+    """
+    train = labelled.filter(F.col("time_step") <= cutoff)
     c = train.agg(F.count_if(F.col("Class") == 0).alias("neg"), F.count_if(F.col("Class") == 1).alias("pos")).collect()[0]
-    weight = c["neg"] / max(c["pos"], 1)
+    settings = settings.with_(pos_weight=c["neg"] / max(c["pos"], 1))
+    folder = cache_folder(spark, tables, "chain-steps", ["chain_txn_features", "chain_txn_classes"],
+                          settings=asdict(settings), cutoff=cutoff)
+    if not model.exists(spark, f"{folder}/pipeline"):
+        trees = model.fit_trees(train, CHAIN.features, "Class", settings)
+        model.ScoringPipeline(CHAIN.features, [], trees, 0.5, uuid.uuid4().hex).save(f"{folder}/pipeline")
+    return model.ScoringPipeline.load(spark, f"{folder}/pipeline")
+
+
+def _backtest(spark: SparkSession, tables: str, settings: model.TreeSettings | None = None, cutoff: int = 34) -> DataFrame:
+    """Chain test rows (step > cutoff) scored by trees fitted on the earlier steps, unscaled."""
+    lab = chain_rows(spark, tables)
     sides = lab.groupBy(F.when(F.col("time_step") <= cutoff, "train").otherwise("test").alias("side")).agg(
         F.count("*").alias("rows"), F.avg("Class").alias("rate"), F.min("time_step").alias("lo"),
         F.max("time_step").alias("hi")).collect()
     for r in sides:
         log.info("backtest %s: rows=%d rate=%.6f steps %d-%d", r["side"], r["rows"], r["rate"], r["lo"], r["hi"])
-    settings = model.TreeSettings(pos_weight=weight)
-    folder = cache_folder(spark, tables, "chain-backtest", ["chain_txn_features", "chain_txn_classes"],
-                          settings=asdict(settings), cutoff=cutoff)
-    if not model.exists(spark, f"{folder}/pipeline"):
-        trees = model.fit_trees(train, CHAIN.features, "Class", settings)
-        model.ScoringPipeline(CHAIN.features, [], trees, 0.5, uuid.uuid4().hex).save(f"{folder}/pipeline")
-    pipeline = model.ScoringPipeline.load(spark, f"{folder}/pipeline")
-    test = lab.filter(F.col("time_step") > cutoff)
-    scored = pipeline.probability(test.select("txId", "time_step", "Class", *CHAIN.features), out="score")
-    return scored.select("txId", "time_step", "Class", "score")
+    pipeline = chain_model(spark, tables, lab, cutoff, settings or model.TreeSettings())
+    return score_frame(pipeline, lab.filter(F.col("time_step") > cutoff), ["txId", "time_step", "Class"]).select(
+        "txId", "time_step", "Class", "score")
 
 
 def _per_step(scored: DataFrame) -> DataFrame:
@@ -370,25 +382,27 @@ def _per_step(scored: DataFrame) -> DataFrame:
         .alias("precision"))
 
 
-def temporal_backtest(spark: SparkSession, tables: str) -> DataFrame:
+def temporal_backtest(spark: SparkSession, tables: str, settings: model.TreeSettings | None = None) -> DataFrame:
     """Train on chain steps 1-34 and report recall and precision at 0.5 per later step with positives."""
-    scored = _backtest(spark, tables)
+    scored = _backtest(spark, tables, settings)
     overall = metric_row(scored.withColumnRenamed("Class", "label"), 0.5).collect()[0].asDict()
     log.info("backtest test metrics at 0.5: %s", overall)
     return _per_step(scored).select("time_step", "n_rows", "n_positives", "recall", "precision")
 
 
-def metrics_by_period(spark: SparkSession, tables: str) -> DataFrame:
+def metrics_by_period(spark: SparkSession, tables: str, settings: model.TreeSettings | None = None) -> DataFrame:
     """Rows, positives, true positives, recall and precision per chain test step for the backtest model."""
-    return _per_step(_backtest(spark, tables))
+    return _per_step(_backtest(spark, tables, settings))
 
 
 SWEEP_WEIGHTS = (1, 5, 12, 24, 50, 100, 300, 577)
 SEEDS = (1, 7, 21, 42, 123)
 
 
-def weight_sweep(spark: SparkSession, tables: str, weights=SWEEP_WEIGHTS, parallel: int = 8) -> DataFrame:
+def weight_sweep(spark: SparkSession, tables: str, weights=SWEEP_WEIGHTS, parallel: int = 8,
+                 settings: model.TreeSettings | None = None) -> DataFrame:
     """Refit the card model for each positive-class weight and report test average precision."""
+    base = settings or model.TreeSettings()
     folder = new_folder(spark, "weight-sweep")
     prep = prepare_splits(load(spark, tables, "card_txn"), CARD, f"{folder}/prepared")
     table = prep.table
@@ -396,8 +410,8 @@ def weight_sweep(spark: SparkSession, tables: str, weights=SWEEP_WEIGHTS, parall
     n_test = test.count()
 
     def one(w):
-        settings = model.TreeSettings(pos_weight=float(w))
-        trees = model.fit_trees(table.filter(F.col("split") == "train"), CARD.features, "Class", settings)
+        trees = model.fit_trees(table.filter(F.col("split") == "train"), CARD.features, "Class",
+                                base.with_(pos_weight=float(w)))
         p = model.ScoringPipeline(CARD.features, [], trees, 0.5, "sweep")
         s = score_frame(p, test, [CARD.key, "Class"]).select(
             F.lit(float(w)).alias("weight"), F.col("Class").alias("label"), "score")
@@ -410,15 +424,16 @@ def weight_sweep(spark: SparkSession, tables: str, weights=SWEEP_WEIGHTS, parall
                                  "weight double, avg_precision double, n_test bigint")
 
 
-def seed_variance(spark: SparkSession, tables: str, seeds=SEEDS, parallel: int = 5) -> DataFrame:
+def seed_variance(spark: SparkSession, tables: str, seeds=SEEDS, parallel: int = 5,
+                  settings: model.TreeSettings | None = None) -> DataFrame:
     """Repeat split, scaling, fit and threshold choice per seed; test precision and recall for each."""
     card = load(spark, tables, "card_txn")
+    base = settings or model.TreeSettings()
     root = new_folder(spark, "seed-variance")
 
     def one(seed):
         prep = prepare_splits(card, CARD, f"{root}/seed={seed}", seed=seed)
-        settings = model.TreeSettings(seed=seed)
-        pipeline, _ = fit_pipeline(prep.table, CARD, prep.scaler, settings)
+        pipeline, _ = fit_pipeline(prep.table, CARD, prep.scaler, base.with_(seed=seed))
         test = prep.table.filter(F.col("split") == "test")
         raw = model.ScoringPipeline(CARD.features, [], pipeline.trees, pipeline.threshold, pipeline.version)
         s = score_frame(raw, test, [CARD.key, "Class"]).withColumnRenamed("Class", "label")
