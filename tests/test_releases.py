@@ -29,6 +29,31 @@ def test_trees_do_not_depend_on_partitioning(spark, small):
     assert one.toDebugString.split("\n")[1:] == other.toDebugString.split("\n")[1:]
 
 
+def test_trees_and_their_tasks_do_not_depend_on_session_settings(spark, small):
+    card = load(spark, small, "card_txn").where(releases.validate.valid_rows(CARD))
+    stages, before = spark.sparkContext.statusTracker(), spark.conf.get("spark.sql.shuffle.partitions")
+    trees, tasks = [], []
+    try:
+        for partitions in (8, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            group = f"trees-{partitions}"
+            spark.sparkContext.setJobGroup(group, "fit few trees")
+            trees.append(model.fit_trees(card, CARD.features, "Class", FEW).toDebugString.split("\n")[1:])
+            ids = {i for job in stages.getJobIdsForGroup(group) for i in stages.getJobInfo(job).stageIds}
+            found = [stages.getStageInfo(i) for i in ids]
+            tasks.append(max(s.numTasks for s in found if s and "RandomForest" in s.name))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert trees[0] == trees[1] and tasks == [1, 1]
+
+
+@pytest.mark.parametrize("values", [0, 1, 10**6, 10**9])
+def test_tasks_and_their_size_grow_alike(values):
+    parts = model.fit_partitions(values)
+    assert parts >= 1 and abs(model.fit_partitions(100 * values) - 10 * parts) <= 10
+
+
 def test_threshold_strategies(spark):
     scored = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.4), (0, 0.6), (1, 0.8), (0, 0.9)], "label int, score double")
     assert training.choose_threshold(scored, min_recall=0.5) == 0.8
