@@ -138,7 +138,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
                 yield arrow_rows(["query_id", "query_key", "vec_id", "score"], [pa.int64()] * 4,
                                  [query_ids[np.searchsorted(query_keys, asked)], asked, ids[np.searchsorted(keys, found)], scores])
 
-    found = (groups.join(chunks, ["dim", "salt"]).drop("salt")
+    # Spark takes a matrix for a hundred bytes and would broadcast all of them; both sides are shuffled instead.
+    found = (groups.join(chunks.hint("merge"), ["dim", "salt"]).drop("salt")
              .mapInArrow(search, "query_id long, query_key long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_key").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

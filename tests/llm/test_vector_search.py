@@ -35,6 +35,13 @@ def test_search_equals_all_pairs(spark, monkeypatch):
     assert top_inner_products(ints.limit(0), ints, 5).count() == 0
 
 
+def test_packed_vectors_are_not_broadcast(spark, capsys):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(60)], "vec_id long, x array<long>")
+    top_inner_products(table, table.where("vec_id % 50 = 0"), 5).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("size", [3, 10**9])
 def test_blocks_with_ties_and_large_values(size):
     rng = np.random.default_rng(4)
