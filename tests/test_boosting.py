@@ -1,10 +1,13 @@
 """Boosting in one task: as many jobs for many trees as for few, and every tree fits the residuals of those before."""
 
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from rarewatch.operators import boosting, explain, model
-from rarewatch.session import new_folder
+from rarewatch.session import new_folder, ship_package
 
 FEATURES = ["a", "b", "c"]
 SETTINGS = model.TreeSettings(n_trees=6, depth=3, pos_weight=3.52)
@@ -66,3 +69,11 @@ def test_thresholds_separate_rare_values_and_share_weight():
     many = boosting.feature_cuts(np.arange(1000.0), np.ones(1000), 4)
     assert many.tolist() == [249.5, 499.5, 749.5]
     assert boosting.feature_cuts(np.ones(5), np.ones(5), 4).tolist() == []
+
+
+def test_fits_from_several_threads_ship_the_package_once():
+    shipped = []
+    session = SimpleNamespace(sparkContext=SimpleNamespace(addPyFile=shipped.append))
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(ship_package, [session] * 5))
+    assert len(shipped) == 1
