@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import json
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -45,36 +46,40 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    def _learn(self, texts: list[list[str]]) -> None:
+    def _learn(self, firsts: list[str], others: list[list[str]]) -> None:
+        """Remember the ids of words that begin a text, and of all others with the space before them."""
         if len(self.words) + len(self.firsts) > MAX_WORDS:
             self.words.clear()
             self.firsts.clear()
-        firsts = list({t[0] for t in texts if t[0] not in self.firsts})
-        self.firsts.update(zip(firsts, self.whole(firsts), strict=True))
-        new = list({w for t in texts for w in t[1:] if w not in self.words})
-        odd = [w for w in new if not w or w[0].isspace()]
+        begin = list(set(firsts).difference(self.firsts))
+        self.firsts.update(zip(begin, self.whole(begin), strict=True))
+        unknown = set(chain.from_iterable(others)).difference(self.words)
+        odd = [w for w in unknown if not w or w[0].isspace()]
         self.words.update(dict.fromkeys(odd))
-        new = [w for w in new if w and not w[0].isspace()]
+        new = list(unknown.difference(odd))
         if new:
-            found = b"".join(self.whole([" " + " ".join(new[k:k + WORDS_A_CALL]) for k in range(0, len(new), WORDS_A_CALL)]))
-            ids = np.frombuffer(found, dtype="<u4")
-            ends = np.cumsum(self.n_bytes[ids])
-            cuts = 4 * np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in new]), side="right")
-            first = 0
-            for word, cut in zip(new, cuts.tolist(), strict=True):
-                self.words[word] = found[first:cut]
-                first = cut
+            strings = [" " + " ".join(new[k:k + WORDS_A_CALL]) for k in range(0, len(new), WORDS_A_CALL)]
+            found = b"".join(self.whole(strings))
+            # Only the space before each word is a space, so a word ends where the next space stands.
+            text = np.frombuffer("".join([*strings, " "]).encode(), dtype=np.uint8)
+            ends = np.cumsum(self.n_bytes[np.frombuffer(found, dtype="<u4")])
+            cuts = (4 * np.searchsorted(ends, np.flatnonzero(text == ord(" ")), side="right")).tolist()
+            self.words.update(zip(new, map(found.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text as unsigned 32-bit integers."""
         if not self.by_word:
             return [np.frombuffer(x, dtype="<u4") for x in self.whole(texts)]
-        split = [t.split(" ") for t in texts]
-        self._learn(split)
+        others = [t.split(" ") for t in texts]
+        firsts = [words.pop(0) for words in others]
+        self._learn(firsts, others)
         out: list = []
-        for text, words in zip(texts, split, strict=True):
-            parts = [self.firsts[words[0]], *map(self.words.__getitem__, words[1:])]
-            out.append(np.frombuffer(self.whole([text])[0] if None in parts else b"".join(parts), dtype="<u4"))
+        for text, first, words in zip(texts, firsts, others, strict=True):
+            try:
+                ids = b"".join([self.firsts[first], *map(self.words.__getitem__, words)])
+            except TypeError:  # one of the words has no ids of its own
+                ids = self.whole([text])[0]
+            out.append(np.frombuffer(ids, dtype="<u4"))
         return out
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from rarewatch.llm.byte_tokens import TextEncoder
 from rarewatch.llm.token_counts import PieceTokens, WordTokens, count_tokens, token_counts
 from rarewatch.llm.token_files import pack, read_token_blocks, unpack, write_token_blocks
 
@@ -27,6 +28,16 @@ def test_token_files_hold_the_library_ids(documents, odd_texts, tokenizer_dir):
         start += len(ids)
 
 
+def test_remembered_words_keep_their_ids(odd_texts, tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    encoder, library = TextEncoder(path), Tokenizer.from_file(path)
+    texts = [*[t or "" for t in odd_texts], "two  spaces", " first", "last ", "a \n b", "naïve 日本 words", "words naïve 日本"]
+    whole = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode(texts)] == whole
+    assert [encoder.encode([t])[0].tolist() for t in reversed(texts)] == whole[::-1]
+
+
 def test_no_documents_give_no_rows(documents, tokenizer_dir):
     none = documents(["x"]).limit(0)
     assert read_token_blocks(write_token_blocks(none, f"{tokenizer_dir}/byte_bpe_50k.json", 2)).count() == 0
