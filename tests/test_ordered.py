@@ -116,3 +116,10 @@ def test_quantiles_and_cut_of_a_column_with_150000_copies(spark):
     df = spark.range(200_000).select("id", F.when(F.col("id") % 4 == 0, 1.0).otherwise(0.0).alias("x"))
     assert exact_quantiles(df, None, "x", [0.25, 0.5, 0.9])[None] == {"count": 200_000, 0.25: 0.0, 0.5: 0.0, 0.9: 1.0}
     assert kth_keys(df, None, ["x", "id"], {None: [149_999]}) == {(None, 149_999): (0.0, 199_999)}
+
+
+def test_kth_keys_from_a_bracket_that_misses_the_rank(spark):
+    df = spark.range(1000).select((F.col("id") * 3).alias("t"), "id")
+    for bracket in ((0.0, 90.0), (2000.0, None), (1490.0, 1520.0), (None, None)):
+        found = ordered.kth_keys(df, None, ["t", "id"], {0: [500]}, initial={(0, 500): bracket})
+        assert found == {(None, 500): (1500, 500)}
