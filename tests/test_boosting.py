@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import functions as F
 
 from rarewatch.operators import boosting, explain, model
 from rarewatch.session import new_folder, ship_package
@@ -77,3 +79,31 @@ def test_fits_from_several_threads_ship_the_package_once():
     with ThreadPoolExecutor(5) as pool:
         list(pool.map(ship_package, [session] * 5))
     assert len(shipped) == 1
+
+
+def test_a_loaded_model_makes_no_object_for_every_tree(spark, rows, monkeypatch):
+    fitted = model.fit_trees(rows, FEATURES, "y", SETTINGS)
+    path = new_folder(spark, "loaded")
+    fitted.write().save(path)
+    made = []
+    monkeypatch.setattr(DecisionTreeRegressionModel, "__init__", lambda self, *a: made.append(a))
+    again = boosting.load_model(spark, path)
+    assert not made
+    assert (again.getNumTrees, again.getMaxDepth(), len(again.trees)) == (6, 3, len(made))
+    scores = [[r[0] for r in model.positive_probability(m, rows.limit(20), FEATURES).select("probability").collect()]
+              for m in (fitted, again)]
+    assert scores[0] == scores[1]
+
+
+def test_trees_do_not_depend_on_tasks_that_find_the_thresholds(spark, rows):
+    data = rows.withColumn("place", F.xxhash64(*FEATURES, "y")).select(
+        F.array(*FEATURES).alias("values"), F.col("y").cast("double").alias("label"), F.lit(1.0).alias("weight"), "place")
+    first = {0: (-1, -1, -1, None, 0.1)}
+    grown = []
+    for tasks in (1, 4):
+        spread = data.repartition(tasks, "place")
+        cuts = boosting.candidate_cuts(spread, 1100, 3, 256)
+        plan = boosting.Boosting(4, 3, 0.05, 0.8, 0.8, 42, cuts, 2.0 ** 30)
+        grown.append(boosting.grown_trees(spread, first, plan).orderBy("tree", "id").collect())
+    assert len({r["tree"] for r in grown[0]}) == 3
+    assert grown[0] == grown[1]
